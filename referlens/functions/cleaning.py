@@ -6,6 +6,8 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,22 @@ DATE_TEXT_PATTERN = (
     r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
 
-_BLANK_PATTERN = r"^\s*$"
+_DATE_BODY = DATE_TEXT_PATTERN[1:-1]
+
+# Text that is present: not empty, not white space only, not a missing-value
+# token. Group 1 is the whole text when present and fails to match otherwise.
+_PRESENT_PATTERN = (
+    r"(?s)^(?!(?:\s*|" + "|".join(re.escape(t) for t in MISSING_TOKENS) + r")\z)(.*)\z"
+)
 
 
 def blank_to_null(c: Column) -> Column:
-    """Empty text, white space only or a missing-value token becomes null."""
-    return F.when(c.rlike(_BLANK_PATTERN) | c.isin(MISSING_TOKENS), F.lit(None)).otherwise(c)
+    """Empty text, white space only or a missing-value token becomes null.
+
+    Written with a single reference to ``c`` so that stacking it on large
+    expressions keeps the generated code small.
+    """
+    return F.nullif(F.regexp_extract(c, _PRESENT_PATTERN, 1), F.lit(""))
 
 
 def _trimmed(c: Column) -> Column:
@@ -36,22 +48,21 @@ def parse_date_text(c: Column) -> Column:
     The text is trimmed; Y-M-D alone is midnight, a time of day is kept and a
     zone suffix is dropped (the wall-clock time is kept). The result does not
     depend on the session time zone. Days that do not exist give null.
+
+    The text is rewritten into ``yyyy-MM-dd HH:mm:ss[.f]`` by a chain of
+    regular-expression replacements, each reading the previous one, so the
+    input appears once in the expression tree however large it is. Text
+    outside the grammar is first marked so that the final cast rejects it.
     """
-    t = _trimmed(blank_to_null(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATE_TEXT_PATTERN, i)
-
-    hour = F.when(part(4) == "", "0").otherwise(part(4))
-    minute = F.when(part(5) == "", "00").otherwise(part(5))
-    second = F.when(part(6) == "", "00").otherwise(part(6))
-    fraction = F.when(part(7) == "", "").otherwise(F.concat(F.lit("."), part(7)))
-    canonical = F.concat(
-        part(1), F.lit("-"), F.lpad(part(2), 2, "0"), F.lit("-"), F.lpad(part(3), 2, "0"),
-        F.lit(" "), F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":"), second, fraction,
-    )
-    matched = t.rlike(DATE_TEXT_PATTERN)
-    return F.when(matched, canonical.try_cast("timestamp_ntz"))
+    s = _trimmed(c)
+    s = F.regexp_replace(s, r"^(?!(?:" + _DATE_BODY + r")\z)", "!")  # outside the grammar
+    s = F.regexp_replace(s, DATE_TEXT_PATTERN, "$1-$2-$3 $4:$5:$6.$7")
+    s = F.regexp_replace(s, r"-(\d)(?=[- ])", "-0$1")        # one-digit month and day
+    s = F.regexp_replace(s, r" ::\.$", " 00:00:00")          # no time of day
+    s = F.regexp_replace(s, r" (\d):", " 0$1:")               # one-digit hour
+    s = F.regexp_replace(s, r":\.", ":00.")                   # no seconds
+    s = F.regexp_replace(s, r"\.$", "")                       # no fraction
+    return s.try_cast("timestamp_ntz")
 
 
 def date_is_malformed(c: Column) -> Column:

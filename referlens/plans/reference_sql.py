@@ -176,3 +176,90 @@ m AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, referrer_na
   FROM landed WHERE created_at IS NOT NULL AND referrer_name IS NOT NULL GROUP BY 1, 2)
 SELECT month, referrer_name, referral_count FROM m
 QUALIFY referral_count = max(referral_count) OVER (PARTITION BY month)"""
+
+# -- uploaded workbooks ----------------------------------------------------
+
+_MOMENT = (
+    "((CASE WHEN date1904 THEN TIMESTAMP '1904-01-01' ELSE TIMESTAMP '1899-12-30' END) + "
+    "to_seconds(CAST(round(CAST(value AS DECIMAL(24,15)) * 86400) AS BIGINT)))"
+)
+_NUM = "CAST(value AS DOUBLE)"
+_DECODED = f"""{_nt(f'''(CASE
+    WHEN cell_type = 'e' THEN NULL
+    WHEN cell_type = 'b' THEN CASE value WHEN '1' THEN 'TRUE' WHEN '0' THEN 'FALSE' END
+    WHEN cell_type IN ('s', 'inlineStr', 'str') THEN value
+    WHEN cell_type = 'n' AND date_style THEN
+      CASE WHEN strftime({_MOMENT}, '%H:%M:%S') = '00:00:00' THEN strftime({_MOMENT}, '%Y-%m-%d')
+           ELSE strftime({_MOMENT}, '%Y-%m-%d %H:%M:%S') END
+    WHEN cell_type = 'n' THEN
+      CASE WHEN isnan({_NUM}) THEN NULL
+           WHEN {_NUM} = floor({_NUM}) THEN CAST(CAST({_NUM} AS HUGEINT) AS VARCHAR)
+           ELSE CAST({_NUM} AS VARCHAR) END
+    ELSE value END)''')}"""
+
+_REQUIRED_HEADERS = ", ".join(
+    f"('{src}', '{canon}')" for canon, src in __import__("referlens.schema", fromlist=["x"]).SOURCE_HEADERS.items()
+)
+
+_WORKBOOK_CTES = f"""WITH
+first_sheet AS (
+  SELECT c.* FROM workbook_cells c
+  JOIN (SELECT workbook, min(sheet_index) AS sheet_index FROM workbook_cells GROUP BY 1) f
+  USING (workbook, sheet_index)),
+decoded AS (SELECT workbook, row_num, col_num, {_DECODED} AS text FROM first_sheet),
+positions AS (
+  SELECT workbook, CAST(unnest(range(1, max(col_num) + 1)) AS INTEGER) AS col_num
+  FROM decoded GROUP BY workbook),
+named AS (
+  SELECT p.workbook, p.col_num, coalesce(d.text, 'Unnamed: ' || CAST(p.col_num - 1 AS VARCHAR)) AS name
+  FROM positions p LEFT JOIN decoded d ON d.workbook = p.workbook AND d.col_num = p.col_num AND d.row_num = 1),
+headers AS (
+  SELECT workbook, col_num,
+    CASE WHEN row_number() OVER (PARTITION BY workbook, name ORDER BY col_num) = 1 THEN name
+         ELSE name || '.' || CAST(row_number() OVER (PARTITION BY workbook, name ORDER BY col_num) - 1 AS VARCHAR) END
+      AS header
+  FROM named),
+required(header, canonical) AS (VALUES {_REQUIRED_HEADERS}),
+req_cols AS (SELECT h.workbook, h.col_num, r.canonical FROM headers h JOIN required r USING (header)),
+missing AS (
+  SELECT w.workbook FROM (SELECT DISTINCT workbook FROM decoded) w
+  LEFT JOIN (SELECT workbook, count(*) AS n FROM req_cols GROUP BY 1) f USING (workbook)
+  WHERE coalesce(f.n, 0) < 8),
+bad_dates AS (
+  SELECT DISTINCT d.workbook FROM decoded d
+  JOIN req_cols r ON r.workbook = d.workbook AND r.col_num = d.col_num
+    AND r.canonical IN ('created_at', 'installed_at')
+  WHERE d.row_num >= 2 AND {_bad('d.text')}),
+rejected AS (
+  SELECT workbook, 'missing_header' AS reason FROM missing
+  UNION ALL
+  SELECT workbook, 'malformed_date' FROM bad_dates WHERE workbook NOT IN (SELECT workbook FROM missing)),
+row_counts AS (
+  SELECT workbook, CAST(coalesce(max(CASE WHEN row_num >= 2 AND text IS NOT NULL THEN row_num END) - 1, 0) AS BIGINT)
+    AS data_rows FROM decoded GROUP BY workbook)"""
+
+DECODED_CELLS_SQL = f"{_WORKBOOK_CTES} SELECT * FROM decoded"
+WORKBOOK_HEADERS_SQL = f"{_WORKBOOK_CTES} SELECT * FROM headers"
+REJECTED_WORKBOOKS_SQL = f"{_WORKBOOK_CTES} SELECT * FROM rejected"
+WORKBOOK_ROW_COUNTS_SQL = f"{_WORKBOOK_CTES} SELECT * FROM row_counts"
+WORKBOOK_ROWS_SQL = f"""{_WORKBOOK_CTES},
+accepted AS (SELECT * FROM row_counts WHERE workbook NOT IN (SELECT workbook FROM rejected)),
+all_rows AS (SELECT workbook, CAST(unnest(range(2, data_rows + 2)) AS INTEGER) AS row_num FROM accepted),
+cells AS (
+  SELECT d.workbook, d.row_num, r.canonical, d.text FROM decoded d
+  JOIN req_cols r ON r.workbook = d.workbook AND r.col_num = d.col_num WHERE d.row_num >= 2),
+wide AS (
+  SELECT workbook, row_num,
+    max(text) FILTER (WHERE canonical = 'created_at') AS created_at,
+    max(text) FILTER (WHERE canonical = 'installed_at') AS installed_at,
+    max(text) FILTER (WHERE canonical = 'phone') AS phone,
+    max(text) FILTER (WHERE canonical = 'referral_code') AS referral_code,
+    max(text) FILTER (WHERE canonical = 'subscription_status') AS subscription_status,
+    max(text) FILTER (WHERE canonical = 'install_valid') AS install_valid,
+    max(text) FILTER (WHERE canonical = 'site_state') AS site_state,
+    max(text) FILTER (WHERE canonical = 'referrer_name') AS referrer_name
+  FROM cells GROUP BY 1, 2)
+SELECT a.workbook AS source_file, a.row_num AS source_row,
+  {_date('w.created_at')} AS created_at, {_date('w.installed_at')} AS installed_at,
+  w.phone, w.referral_code, w.subscription_status, w.install_valid, w.site_state, w.referrer_name
+FROM all_rows a LEFT JOIN wide w USING (workbook, row_num)"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from referlens.operators import filters, latest, quality, ranking
 from referlens.schema import ReferralFilter
-from referlens.sources import exports
+from referlens.sources import exports, workbook_cells
 
 STANDARD_VIEW = ReferralFilter(
     start=dt.date(2023, 1, 1),
@@ -181,3 +181,29 @@ def approx_heavy_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.count_quantiles(standard_counts(spark, tables_dir))
+
+
+# -- uploaded workbooks ----------------------------------------------------
+
+def workbook_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "workbook_cells"))
+
+
+def decode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook_cells.decode_cells(workbook_cell_table(spark, tables_dir))
+
+
+def workbook_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook_cells.workbook_headers(decode_cells(spark, tables_dir))
+
+
+def reject_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook_cells.reject_workbooks(decode_cells(spark, tables_dir))
+
+
+def workbook_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook_cells.workbook_row_counts(decode_cells(spark, tables_dir))
+
+
+def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook_cells.ingest_cells(decode_cells(spark, tables_dir))
