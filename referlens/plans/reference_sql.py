@@ -263,3 +263,38 @@ SELECT a.workbook AS source_file, a.row_num AS source_row,
   {_date('w.created_at')} AS created_at, {_date('w.installed_at')} AS installed_at,
   w.phone, w.referral_code, w.subscription_status, w.install_valid, w.site_state, w.referrer_name
 FROM all_rows a LEFT JOIN wide w USING (workbook, row_num)"""
+
+# -- saved views -----------------------------------------------------------
+
+_VIEW_CTES = f"""{_BASE},
+bounds AS (SELECT CAST(CAST(min(created_at) AS DATE) AS TIMESTAMP) AS lo,
+                  CAST(CAST(max(created_at) AS DATE) AS TIMESTAMP) AS hi FROM landed),
+windows AS (
+  SELECT v.*, coalesce(CAST(v.start_date AS TIMESTAMP), b.lo) AS window_start,
+              coalesce(CAST(v.end_date AS TIMESTAMP), b.hi) AS window_end
+  FROM saved_filters v, bounds b),
+matches AS (
+  SELECT w.view_id, l.* FROM windows w JOIN landed l
+    ON l.created_at BETWEEN w.window_start AND w.window_end
+   AND (w.status_in IS NULL OR len(w.status_in) = 0
+        OR list_contains(w.status_in, l.subscription_status)
+        OR (l.subscription_status IS NULL AND list_position(w.status_in, NULL) IS NOT NULL))
+   AND (w.valid_in IS NULL OR len(w.valid_in) = 0
+        OR list_contains(w.valid_in, l.install_valid)
+        OR (l.install_valid IS NULL AND list_position(w.valid_in, NULL) IS NOT NULL))
+   AND (w.site_in IS NULL OR len(w.site_in) = 0
+        OR list_contains(w.site_in, l.site_state)
+        OR (l.site_state IS NULL AND list_position(w.site_in, NULL) IS NOT NULL))),
+vcounts AS (
+  SELECT view_id, referrer_name, count(*) AS referral_count FROM matches
+  WHERE referrer_name IS NOT NULL GROUP BY 1, 2)"""
+
+VIEW_WINDOWS_SQL = f"{_VIEW_CTES} SELECT view_id, window_start, window_end FROM windows"
+VIEW_ROW_COUNTS_SQL = f"""{_VIEW_CTES}
+SELECT v.view_id, count(m.view_id) AS n_rows FROM saved_filters v
+LEFT JOIN matches m USING (view_id) GROUP BY v.view_id"""
+VIEW_DETAIL_ROWS_SQL = f"{_VIEW_CTES} SELECT view_id, referral_id, source_file FROM matches"
+VIEW_REFERRER_COUNTS_SQL = f"""{_VIEW_CTES}
+SELECT c.view_id, c.referrer_name, c.referral_count FROM vcounts c JOIN saved_filters v USING (view_id)
+WHERE v.count_in IS NULL OR len(v.count_in) = 0 OR list_contains(v.count_in, c.referral_count)"""
+VIEW_COUNT_VALUES_SQL = f"{_VIEW_CTES} SELECT DISTINCT view_id, referral_count FROM vcounts"

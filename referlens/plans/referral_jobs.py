@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from referlens.operators import filters, latest, quality, ranking
+from referlens.operators import filters, latest, quality, ranking, views
 from referlens.schema import ReferralFilter
 from referlens.sources import exports, workbook_cells
 
@@ -207,3 +207,38 @@ def workbook_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook_cells.ingest_cells(decode_cells(spark, tables_dir))
+
+
+# -- saved views -----------------------------------------------------------
+
+def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "saved_filters"))
+
+
+def view_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.view_windows(saved_views(spark, tables_dir), landed_rows(spark, tables_dir))
+
+
+def _view_matches(spark: SparkSession, tables_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    saved = saved_views(spark, tables_dir)
+    return saved, views.view_matches(saved, landed_rows(spark, tables_dir), columns)
+
+
+def view_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    saved, matches = _view_matches(spark, tables_dir, [])
+    return views.view_row_counts(saved, matches)
+
+
+def view_detail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, matches = _view_matches(spark, tables_dir, ["referral_id", "source_file"])
+    return matches
+
+
+def view_referrer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    saved, matches = _view_matches(spark, tables_dir, ["referrer_name"])
+    return views.view_referrer_counts(saved, matches)
+
+
+def view_count_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    saved, matches = _view_matches(spark, tables_dir, ["referrer_name"])
+    return views.view_count_values(saved, matches)
