@@ -298,3 +298,6 @@ VIEW_REFERRER_COUNTS_SQL = f"""{_VIEW_CTES}
 SELECT c.view_id, c.referrer_name, c.referral_count FROM vcounts c JOIN saved_filters v USING (view_id)
 WHERE v.count_in IS NULL OR len(v.count_in) = 0 OR list_contains(v.count_in, c.referral_count)"""
 VIEW_COUNT_VALUES_SQL = f"{_VIEW_CTES} SELECT DISTINCT view_id, referral_count FROM vcounts"
+VIEW_EXPORT_COUNTS_SQL = f"""{_VIEW_CTES}
+SELECT v.view_id, count(m.view_id) AS exported_rows FROM saved_filters v
+LEFT JOIN matches m USING (view_id) GROUP BY v.view_id"""

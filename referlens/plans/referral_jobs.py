@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from referlens.operators import filters, latest, quality, ranking, views
-from referlens.schema import ReferralFilter
-from referlens.sources import exports, workbook_cells
+from referlens.schema import LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
+from referlens.session import run_dir
+from referlens.sources import exports, workbook_cells, workbook_files
 
 STANDARD_VIEW = ReferralFilter(
     start=dt.date(2023, 1, 1),
@@ -242,3 +244,58 @@ def view_referrer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_count_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved, matches = _view_matches(spark, tables_dir, ["referrer_name"])
     return views.view_count_values(saved, matches)
+
+
+# -- workbook exports ------------------------------------------------------
+
+EXPORT_HEADERS = {c: export_header(c) for c in LANDED_COLUMNS}
+
+
+def read_exported(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows read back from workbooks written by an export job."""
+    cells = workbook_files.read_workbook_cells(spark, folder)
+    return workbook_files.read_workbook_rows(cells, LANDED_SCHEMA, EXPORT_HEADERS).select(*LANDED_COLUMNS)
+
+
+def export_rows(rows: DataFrame, folder: str) -> None:
+    """Writes landed rows as workbooks with the spreadsheet's source headers."""
+    workbook_files.write_workbooks(rows.select(*LANDED_COLUMNS), folder, headers=EXPORT_HEADERS)
+
+
+def export_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the standard view's rows, then returns them as read back from the files."""
+    folder = run_dir(spark, "export-referrals")
+    export_rows(filtered_rows(spark, tables_dir), folder)
+    return read_exported(spark, folder)
+
+
+def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the whole landed table, then returns it as read back from the files."""
+    folder = run_dir(spark, "export-landed")
+    export_rows(landed_rows(spark, tables_dir), folder)
+    return read_exported(spark, folder)
+
+
+def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports every saved view's rows into its own folder; data rows written per view.
+
+    One marker row per view travels with the data so that a view selecting
+    nothing still gets a header-only workbook.
+    """
+    folder = run_dir(spark, "export-views")
+    saved, matches = _view_matches(spark, tables_dir, LANDED_COLUMNS)
+    markers = saved.select("view_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA.fields])
+    rows = (
+        matches.withColumn("_marker", F.lit(False))
+        .unionByName(markers.withColumn("_marker", F.lit(True)))
+        .sortWithinPartitions("view_id")
+    )
+    workbook_files.write_workbooks(
+        rows, folder, headers=EXPORT_HEADERS, group_col="view_id", marker_col="_marker")
+    written = workbook_cells.workbook_row_counts(
+        workbook_cells.decode_cells(workbook_files.read_workbook_cells(spark, folder)))
+    per_view = written.groupBy(
+        F.regexp_extract("workbook", r"/view_id=(\d+)/", 1).cast("bigint").alias("view_id")
+    ).agg(F.sum("data_rows").alias("exported_rows"))
+    return saved.select("view_id").join(per_view, "view_id", "left").select(
+        "view_id", F.coalesce(F.col("exported_rows"), F.lit(0)).cast("bigint").alias("exported_rows"))

@@ -35,3 +35,39 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     root = shared_dir(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python workers of ``spark``.
+
+    Jobs that run Python inside tasks (workbook reading and writing) need
+    the package on every executor. Where it is not installed there, a zip of
+    its modules is written once per application to the shared folder and
+    added with ``addPyFile``.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    if spark.conf.get("spark.referlens.installed", "false") == "true":
+        _SHIPPED.add(sc.applicationId)
+        return
+    root = os.path.dirname(os.path.abspath(importlib.util.find_spec("referlens").origin))
+    target = run_dir(spark, "package") + ".zip"
+    if "://" in target:
+        raise RuntimeError("install referlens on the executors or set spark.referlens.installed=true")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
