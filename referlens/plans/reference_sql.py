@@ -301,3 +301,19 @@ VIEW_COUNT_VALUES_SQL = f"{_VIEW_CTES} SELECT DISTINCT view_id, referral_count F
 VIEW_EXPORT_COUNTS_SQL = f"""{_VIEW_CTES}
 SELECT v.view_id, count(m.view_id) AS exported_rows FROM saved_filters v
 LEFT JOIN matches m USING (view_id) GROUP BY v.view_id"""
+
+# Daily counts of landed rows, dropping rows whose day closed before the
+# export arrived: the watermark of an export is the latest creation time of
+# the exports before it (exported_at order) minus three days.
+LATE_FILTERED_DAILY_COUNTS_SQL = f"""{_BASE},
+exports AS (SELECT source_file, exported_at, max(created_at) AS file_max FROM landed GROUP BY 1, 2),
+marks AS (
+  SELECT source_file,
+    max(file_max) OVER (ORDER BY exported_at, source_file
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 DAY AS watermark
+  FROM exports)
+SELECT CAST(created_at AS DATE) AS created_date, count(*) AS n_rows
+FROM landed JOIN marks USING (source_file)
+WHERE created_at IS NOT NULL
+  AND (watermark IS NULL OR CAST(CAST(created_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) > watermark)
+GROUP BY 1"""
