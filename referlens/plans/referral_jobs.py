@@ -299,3 +299,17 @@ def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.sum("data_rows").alias("exported_rows"))
     return saved.select("view_id").join(per_view, "view_id", "left").select(
         "view_id", F.coalesce(F.col("exported_rows"), F.lit(0)).cast("bigint").alias("exported_rows"))
+
+
+def referral_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refreshes every dashboard output for the standard view; one summary row per output."""
+    from referlens.plans import dashboard
+
+    return dashboard.refresh(spark, raw_exports(spark, tables_dir), run_dir(spark, "dashboard"), STANDARD_VIEW)
+
+
+def land_referral_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the landed table and the rejected-file list; returns the landed table read back."""
+    base = run_dir(spark, "landing")
+    return exports.land_exports(
+        spark, table_path(tables_dir, "referral_rows"), f"{base}/landed", f"{base}/rejected_files")
