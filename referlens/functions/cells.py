@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from referlens.functions.cleaning import blank_to_null, number_text
+from referlens.functions.cleaning import blank_to_null_once, number_text
 
 # Day zero of the two spreadsheet date systems.
 EPOCH_1900 = "1899-12-30 00:00:00"
@@ -58,4 +58,4 @@ def decoded_cell_text(
         .when(cell_type == "n", number_text(number))
         .otherwise(value)
     )
-    return blank_to_null(text)
+    return blank_to_null_once(text)

@@ -29,11 +29,25 @@ _PRESENT_PATTERN = (
 )
 
 
+# White space as the date grammar and the missing-value rule understand it.
+_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def blank_to_null(c: Column) -> Column:
     """Empty text, white space only or a missing-value token becomes null.
 
-    Written with a single reference to ``c`` so that stacking it on large
-    expressions keeps the generated code small.
+    A trim and a hash lookup, no regular expression; ``c`` appears three
+    times, so use :func:`blank_to_null_once` on large expressions.
+    """
+    blank = (F.btrim(c, F.lit(_WHITESPACE)) == "") | c.isin(MISSING_TOKENS)
+    return F.when(blank, F.lit(None).cast("string")).otherwise(c)
+
+
+def blank_to_null_once(c: Column) -> Column:
+    """:func:`blank_to_null` written with a single reference to ``c``.
+
+    Stacking the cleaning on a large expression (a decoded cell, say) then
+    keeps the generated code small even after filters are pushed through it.
     """
     return F.nullif(F.regexp_extract(c, _PRESENT_PATTERN, 1), F.lit(""))
 
@@ -42,7 +56,12 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def parse_date_text(c: Column) -> Column:
+# The common shapes (Y-M-D with two-digit month and day, optionally a space
+# and HH:MM:SS) that a plain cast reads as they are.
+_PLAIN_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+
+
+def parse_date_text(c: Column, single_reference: bool = False) -> Column:
     """Zone-less timestamp of a date text; null when missing or malformed.
 
     The text is trimmed; Y-M-D alone is midnight, a time of day is kept and a
@@ -53,21 +72,30 @@ def parse_date_text(c: Column) -> Column:
     regular-expression replacements, each reading the previous one, so the
     input appears once in the expression tree however large it is. Text
     outside the grammar is first marked so that the final cast rejects it.
+    Unless ``single_reference`` is asked for, texts already in a common
+    shape skip the rewriting and are cast directly.
     """
-    s = _trimmed(c)
+    if single_reference:
+        return _rewrite_date(_trimmed(c)).try_cast("timestamp_ntz")
+    t = F.btrim(c, F.lit(_WHITESPACE))
+    return F.when(t.rlike(_PLAIN_DATE_PATTERN), t).otherwise(_rewrite_date(t)).try_cast("timestamp_ntz")
+
+
+def _rewrite_date(s: Column) -> Column:
+    """Rewrites trimmed date text into ``yyyy-MM-dd HH:mm:ss[.f]``; other text gets a leading mark."""
     s = F.regexp_replace(s, r"^(?!(?:" + _DATE_BODY + r")\z)", "!")  # outside the grammar
     s = F.regexp_replace(s, DATE_TEXT_PATTERN, "$1-$2-$3 $4:$5:$6.$7")
     s = F.regexp_replace(s, r"-(\d)(?=[- ])", "-0$1")        # one-digit month and day
     s = F.regexp_replace(s, r" ::\.$", " 00:00:00")          # no time of day
     s = F.regexp_replace(s, r" (\d):", " 0$1:")               # one-digit hour
     s = F.regexp_replace(s, r":\.", ":00.")                   # no seconds
-    s = F.regexp_replace(s, r"\.$", "")                       # no fraction
-    return s.try_cast("timestamp_ntz")
+    return F.regexp_replace(s, r"\.$", "")                    # no fraction
 
 
-def date_is_malformed(c: Column) -> Column:
+def date_is_malformed(c: Column, single_reference: bool = False) -> Column:
     """True when a text is present after missing-value mapping yet is no valid date."""
-    return blank_to_null(c).isNotNull() & parse_date_text(c).isNull()
+    present = blank_to_null_once(c) if single_reference else blank_to_null(c)
+    return present.isNotNull() & parse_date_text(c, single_reference).isNull()
 
 
 def number_text(x: Column) -> Column:

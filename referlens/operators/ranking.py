@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,10 +59,13 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     rows are range-partitioned and sorted once, checkpointed to the shared
     folder (fixing both the partitions and the order inside them), numbered
     inside each partition, and shifted by the row counts of the partitions
-    before them. The offset table has one row per partition.
+    before them. The offset table has one row per partition. The sorted rows
+    are persisted while the checkpoint is written so they are computed once.
     """
     shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    sorted_rows = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     part = F.spark_partition_id()
     local = ordered.withColumns({
         "_part": part,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from referlens.operators import filters, latest, quality, ranking, views
 from referlens.schema import LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
-from referlens.session import run_dir
+from referlens.session import materialize, run_dir, spread_narrow_scan
 from referlens.sources import exports, workbook_cells, workbook_files
 
 STANDARD_VIEW = ReferralFilter(
@@ -38,9 +38,15 @@ def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_exports(spark, table_path(tables_dir, "referral_rows"))
 
 
-def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every accepted export file."""
-    return exports.land(raw_exports(spark, tables_dir))
+def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Typed rows of every accepted export file.
+
+    A job that reads the landed rows more than once asks for ``reused``: they
+    are then written once as Parquet to the shared folder and read back,
+    instead of parsing the raw sheets again for every use.
+    """
+    landed = exports.land(raw_exports(spark, tables_dir))
+    return materialize(landed, "landed") if reused else landed
 
 
 def filtered_rows(spark: SparkSession, tables_dir: str, view: ReferralFilter = STANDARD_VIEW) -> DataFrame:
@@ -97,7 +103,7 @@ def resolve_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referral_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row inside the default window, no facet test."""
-    return filters.filter_referrals(landed_rows(spark, tables_dir), ReferralFilter())
+    return filters.filter_referrals(landed_rows(spark, tables_dir, reused=True), ReferralFilter())
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def monthly_referrer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_top_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.monthly_top_referrers(ranking.monthly_referrer_counts(landed_rows(spark, tables_dir)))
+    return ranking.monthly_top_referrers(ranking.monthly_referrer_counts(landed_rows(spark, tables_dir, reused=True)))
 
 
 def approx_distinct_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,11 +194,13 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- uploaded workbooks ----------------------------------------------------
 
 def workbook_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "workbook_cells"))
+    return spread_narrow_scan(spark.read.parquet(table_path(tables_dir, "workbook_cells")))
 
 
-def decode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workbook_cells.decode_cells(workbook_cell_table(spark, tables_dir))
+def decode_cells(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Decoded first-sheet cells; with ``reused`` written once to the shared folder."""
+    decoded = workbook_cells.decode_cells(workbook_cell_table(spark, tables_dir))
+    return materialize(decoded, "decoded-cells") if reused else decoded
 
 
 def workbook_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +208,7 @@ def workbook_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workbook_cells.reject_workbooks(decode_cells(spark, tables_dir))
+    return workbook_cells.reject_workbooks(decode_cells(spark, tables_dir, reused=True))
 
 
 def workbook_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +216,7 @@ def workbook_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workbook_cells.ingest_cells(decode_cells(spark, tables_dir))
+    return workbook_cells.ingest_cells(decode_cells(spark, tables_dir, reused=True))
 
 
 # -- saved views -----------------------------------------------------------
@@ -218,12 +226,12 @@ def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.view_windows(saved_views(spark, tables_dir), landed_rows(spark, tables_dir))
+    return views.view_windows(saved_views(spark, tables_dir), landed_rows(spark, tables_dir, reused=True))
 
 
 def _view_matches(spark: SparkSession, tables_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     saved = saved_views(spark, tables_dir)
-    return saved, views.view_matches(saved, landed_rows(spark, tables_dir), columns)
+    return saved, views.view_matches(saved, landed_rows(spark, tables_dir, reused=True), columns)
 
 
 def view_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,32 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def spread_narrow_scan(df):
+    """Round-robin a scan over the cluster when it yields too few splits.
+
+    A small or unsplittable input (say one Parquet row group) gives one scan
+    task, and every per-row expression after it then runs on one core. When
+    the scan has fewer than half as many partitions as the cluster has task
+    slots, the rows are spread evenly first; large inputs already split
+    into many tasks and pass through untouched. Filters and column pruning
+    still reach the scan through the round-robin exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= slots:
+        return df.repartition(slots)
+    return df
+
+
+def materialize(df, purpose: str):
+    """Writes ``df`` once as Parquet under the shared folder and reads it back.
+
+    For intermediate tables used several times in one job: each use then
+    scans columnar files instead of recomputing the lineage, and a lost
+    executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

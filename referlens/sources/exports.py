@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from referlens.functions.cleaning import blank_to_null, date_is_malformed, number_text, parse_date_text
 from referlens.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, LANDED_COLUMNS
+from referlens.session import spread_narrow_scan
 
 _CREATED = EXPORT_COLUMNS["created_at"]
 _INSTALLED = EXPORT_COLUMNS["installed_at"]
@@ -22,7 +23,7 @@ _INSTALLED = EXPORT_COLUMNS["installed_at"]
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Exported sheet rows under ``path`` (Parquet), read with the declared schema."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    return spread_narrow_scan(spark.read.schema(EXPORT_SCHEMA).parquet(path))
 
 
 def _canonical_exprs(raw: DataFrame) -> list[Column]:

@@ -91,7 +91,7 @@ def reject_workbooks(decoded: DataFrame, headers: DataFrame | None = None) -> Da
     bad_dates = (
         decoded.filter(F.col("row_num") >= 2)
         .join(date_cols, ["workbook", "col_num"], "left_semi")
-        .filter(date_is_malformed(F.col("text")))
+        .filter(date_is_malformed(F.col("text"), single_reference=True))
         .select("workbook").distinct()
         .join(missing, "workbook", "left_anti")
         .select("workbook", F.lit("malformed_date").alias("reason"))
