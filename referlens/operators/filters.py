@@ -121,14 +121,15 @@ def filter_referrals(df: DataFrame, spec: ReferralFilter, col: str = "created_at
 
 def facet_values(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Distinct ``(facet, value)`` pairs over ``df``, null included, in one scan."""
-    return _unpivot(df, facets).distinct()
+    return unpivot_facets(df, facets).distinct()
 
 
 def facet_value_counts(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Rows per ``(facet, value)``, null a value of its own."""
-    return _unpivot(df, facets).groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    return unpivot_facets(df, facets).groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _unpivot(df: DataFrame, facets: Sequence[str]) -> DataFrame:
+def unpivot_facets(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
+    """``(facet, value)`` rows, one per facet of every row, values as text."""
     cols = [F.col(f).cast("string").alias(f) for f in facets]
     return df.select(*cols).unpivot([], list(facets), "facet", "value")

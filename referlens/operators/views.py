@@ -70,8 +70,10 @@ def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None
     equals one of the chosen values exactly.
     """
     columns = list(landed.columns) if columns is None else columns
-    keys = _view_keys(views).join(view_windows(views, landed), "view_id")
-    masks = sorted(r["_mask"] for r in keys.select("_mask").distinct().collect())
+    view_keys = _view_keys(views)
+    # At most eight wildcard masks exist; only those in use are probed.
+    masks = sorted(r["_mask"] for r in view_keys.select("_mask").distinct().collect())
+    keys = view_keys.join(view_windows(views, landed), "view_id")
     if not masks:
         # No saved view: an empty result with the same columns.
         return landed.select(F.lit(None).cast("bigint").alias("view_id"), *columns).filter(F.lit(False))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from referlens.operators import filters, latest, quality, ranking, views
 from referlens.schema import LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
-from referlens.session import materialize, run_dir, spread_narrow_scan
+from referlens.session import derived_table, run_dir, spread_narrow_scan
 from referlens.sources import exports, workbook_cells, workbook_files
 
 STANDARD_VIEW = ReferralFilter(
@@ -41,12 +41,13 @@ def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Typed rows of every accepted export file.
 
-    A job that reads the landed rows more than once asks for ``reused``: they
-    are then written once as Parquet to the shared folder and read back,
-    instead of parsing the raw sheets again for every use.
+    The raw sheets are landed once per state of the input files into a
+    Parquet table in the shared folder; every job then scans that table, so
+    filters and column pruning reach typed columns. ``reused`` is kept for
+    callers that read the rows several times; the stored table serves both.
     """
-    landed = exports.land(raw_exports(spark, tables_dir))
-    return materialize(landed, "landed") if reused else landed
+    source = table_path(tables_dir, "referral_rows")
+    return derived_table(spark, "landed", source, lambda: exports.land(raw_exports(spark, tables_dir)))
 
 
 def filtered_rows(spark: SparkSession, tables_dir: str, view: ReferralFilter = STANDARD_VIEW) -> DataFrame:
@@ -198,9 +199,16 @@ def workbook_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_cells(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
-    """Decoded first-sheet cells; with ``reused`` written once to the shared folder."""
-    decoded = workbook_cells.decode_cells(workbook_cell_table(spark, tables_dir))
-    return materialize(decoded, "decoded-cells") if reused else decoded
+    """Decoded first-sheet cells.
+
+    With ``reused`` (jobs that read them several times) they are stored once
+    per state of the input files as Parquet in the shared folder.
+    """
+    if not reused:
+        return workbook_cells.decode_cells(workbook_cell_table(spark, tables_dir))
+    return derived_table(
+        spark, "decoded-cells", table_path(tables_dir, "workbook_cells"),
+        lambda: workbook_cells.decode_cells(workbook_cell_table(spark, tables_dir)))
 
 
 def workbook_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,14 +89,36 @@ def spread_narrow_scan(df):
     return df
 
 
-def materialize(df, purpose: str):
-    """Writes ``df`` once as Parquet under the shared folder and reads it back.
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Identity of the files under ``path``: names, sizes and modification times."""
+    import hashlib
 
-    For intermediate tables used several times in one job: each use then
-    scans columnar files instead of recomputing the lineage, and a lost
-    executor costs a re-read rather than a recomputation.
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+_DERIVED: dict[tuple[str, str, str], str] = {}
+
+
+def derived_table(spark: SparkSession, purpose: str, source_path: str, build):
+    """A table derived from the files at ``source_path``, built once per input state.
+
+    ``build()`` returns the DataFrame to store. It is written as Parquet under
+    the shared folder the first time, and later calls in the same application
+    read the stored table while the input files are unchanged (same names,
+    sizes and modification times); a changed input builds a new table.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, purpose)
-    df.write.parquet(path)
+    key = (spark.sparkContext.applicationId, purpose, input_signature(spark, source_path))
+    path = _DERIVED.get(key)
+    if path is None:
+        path = run_dir(spark, purpose)
+        build().write.parquet(path)
+        _DERIVED[key] = path
     return spark.read.parquet(path)

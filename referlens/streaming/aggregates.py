@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from referlens.operators import filters, ranking
 from referlens.schema import ReferralFilter
-from referlens.streaming.landing import BATCH_COLUMN, _run, landed_stream, write_batch_once
+from referlens.streaming.landing import BATCH_COLUMN, run_to_end, landed_stream, write_batch_once
 
 
 def _start(frame: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool, wait: bool,
@@ -28,7 +28,7 @@ def _start(frame: DataFrame, out_dir: str, checkpoint_dir: str, available_now: b
 
     writer = frame.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return run_to_end(writer.start(), wait and available_now)
 
 
 def current_rows(spark: SparkSession, out_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -73,13 +73,13 @@ def start_facet_values(
     available_now: bool = True, wait: bool = True,
 ) -> StreamingQuery:
     """Appends each facet value the first time it is seen (exactly-once file sink)."""
-    values = filters._unpivot(landed_stream(spark, landed_dir), filters.FACETS).dropDuplicates(["facet", "value"])
+    values = filters.unpivot_facets(landed_stream(spark, landed_dir), filters.FACETS).dropDuplicates(["facet", "value"])
     writer = (
         values.writeStream.outputMode("append").format("parquet")
         .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return run_to_end(writer.start(), wait and available_now)
 
 
 def read_facet_values(spark: SparkSession, out_dir: str) -> DataFrame:

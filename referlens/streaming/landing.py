@@ -73,7 +73,8 @@ def landed_stream(spark: SparkSession, landed_dir: str, files_per_batch: int | N
     return reader.parquet(landed_dir)
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def run_to_end(query: StreamingQuery, wait: bool) -> StreamingQuery:
+    """Waits for an available-now query to finish and re-raises its failure."""
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -103,7 +104,7 @@ def start_export_landing(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return run_to_end(writer.start(), wait and available_now)
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def start_workbook_landing(
 
     writer = cells.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return run_to_end(writer.start(), wait and available_now)
 
 
 def read_workbook_rows(spark: SparkSession, rows_dir: str) -> DataFrame:

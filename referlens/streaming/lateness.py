@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from referlens.streaming.landing import BATCH_COLUMN, _run, landed_stream, write_batch_once
+from referlens.streaming.landing import BATCH_COLUMN, run_to_end, landed_stream, write_batch_once
 
 DAYS_SCHEMA = T.StructType([
     T.StructField("created_date", T.DateType()),
@@ -112,7 +112,7 @@ def start_daily_counts(
         .foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return run_to_end(writer.start(), wait and available_now)
 
 
 def current_daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
