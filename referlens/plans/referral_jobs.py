@@ -47,7 +47,13 @@ def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False) -> D
     callers that read the rows several times; the stored table serves both.
     """
     source = table_path(tables_dir, "referral_rows")
-    return derived_table(spark, "landed", source, lambda: exports.land(raw_exports(spark, tables_dir)))
+
+    def build() -> DataFrame:
+        # Sorting inside each task (no shuffle) keeps every row group to a
+        # narrow creation range, so date windows skip most of the table.
+        return exports.land(raw_exports(spark, tables_dir)).sortWithinPartitions("created_at")
+
+    return derived_table(spark, "landed", source, build)
 
 
 def filtered_rows(spark: SparkSession, tables_dir: str, view: ReferralFilter = STANDARD_VIEW) -> DataFrame:
@@ -268,8 +274,12 @@ EXPORT_HEADERS = {c: export_header(c) for c in LANDED_COLUMNS}
 
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed rows read back from workbooks written by an export job."""
-    cells = workbook_files.read_workbook_cells(spark, folder)
+    """Landed rows read back from workbooks written by an export job.
+
+    The archives are parsed once; the parsed cells are stored in the shared
+    folder and every later step scans them.
+    """
+    cells = derived_table(spark, "exported-cells", folder, lambda: workbook_files.read_workbook_cells(spark, folder))
     return workbook_files.read_workbook_rows(cells, LANDED_SCHEMA, EXPORT_HEADERS).select(*LANDED_COLUMNS)
 
 
@@ -308,8 +318,8 @@ def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     workbook_files.write_workbooks(
         rows, folder, headers=EXPORT_HEADERS, group_col="view_id", marker_col="_marker")
-    written = workbook_cells.workbook_row_counts(
-        workbook_cells.decode_cells(workbook_files.read_workbook_cells(spark, folder)))
+    cells = derived_table(spark, "exported-cells", folder, lambda: workbook_files.read_workbook_cells(spark, folder))
+    written = workbook_cells.workbook_row_counts(workbook_cells.decode_cells(cells))
     per_view = written.groupBy(
         F.regexp_extract("workbook", r"/view_id=(\d+)/", 1).cast("bigint").alias("view_id")
     ).agg(F.sum("data_rows").alias("exported_rows"))

@@ -107,6 +107,12 @@ def input_signature(spark: SparkSession, path: str) -> str:
 _DERIVED: dict[tuple[str, str, str], str] = {}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def derived_table(spark: SparkSession, purpose: str, source_path: str, build):
     """A table derived from the files at ``source_path``, built once per input state.
 
@@ -117,6 +123,8 @@ def derived_table(spark: SparkSession, purpose: str, source_path: str, build):
     """
     key = (spark.sparkContext.applicationId, purpose, input_signature(spark, source_path))
     path = _DERIVED.get(key)
+    if path is not None and not _exists(spark, f"{path}/_SUCCESS"):
+        path = None
     if path is None:
         path = run_dir(spark, purpose)
         build().write.parquet(path)

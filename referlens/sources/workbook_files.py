@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from referlens.functions.cells import serial_to_timestamp
+from referlens.functions.cells import decoded_cell_text, serial_to_timestamp
 from referlens.functions.cleaning import parse_date_text
 from referlens.schema import CELL_SCHEMA, SHEET_DATA_ROW_LIMIT
 from referlens.session import ship_package
 from referlens.sources import xlsx_format as fmt
-from referlens.sources.workbook_cells import decode_cells
+from referlens.sources.workbook_cells import first_sheet_cells
 
 FORMAT = "referlens_workbook"
 
@@ -311,18 +311,11 @@ def read_workbook_rows(cells: DataFrame, schema: T.StructType, headers: dict[str
     holding a value; ``_source_file`` and ``_source_row`` tell where it was.
     """
     headers = headers or {}
-    decoded = decode_cells(cells)
-    first = (
-        cells.join(cells.groupBy("workbook").agg(F.min("sheet_index").alias("sheet_index")),
-                   ["workbook", "sheet_index"], "left_semi")
-        .select("workbook", "row_num", "col_num", "cell_type", "value", "date_style", "date1904")
-    )
-    head = decoded.filter(F.col("row_num") == 1).select("workbook", "col_num", F.col("text").alias("_header"))
-    body = (
-        first.filter(F.col("row_num") >= 2)
-        .join(decoded.select("workbook", "row_num", "col_num", "text"), ["workbook", "row_num", "col_num"])
-        .join(head, ["workbook", "col_num"])
-    )
+    text = decoded_cell_text(F.col("cell_type"), F.col("value"), F.col("date_style"), F.col("date1904"))
+    first = first_sheet_cells(cells).select(
+        "workbook", "row_num", "col_num", "cell_type", "value", "date_style", "date1904", text.alias("text"))
+    head = first.filter(F.col("row_num") == 1).select("workbook", "col_num", F.col("text").alias("_header"))
+    body = first.filter(F.col("row_num") >= 2).join(head, ["workbook", "col_num"])
     serial = (F.col("cell_type") == "n") & F.col("date_style")
     moment = F.when(serial, serial_to_timestamp(F.col("value"), F.col("date1904"))).otherwise(
         parse_date_text(F.col("text")))
