@@ -28,7 +28,7 @@ from referlens.functions.cleaning import parse_date_text
 from referlens.schema import CELL_SCHEMA, SHEET_DATA_ROW_LIMIT
 from referlens.session import ship_package
 from referlens.sources import xlsx_format as fmt
-from referlens.sources.workbook_cells import first_sheet_cells
+from referlens.sources.workbook_cells import first_sheet_cells, workbook_headers
 
 FORMAT = "referlens_workbook"
 
@@ -314,7 +314,8 @@ def read_workbook_rows(cells: DataFrame, schema: T.StructType, headers: dict[str
     text = decoded_cell_text(F.col("cell_type"), F.col("value"), F.col("date_style"), F.col("date1904"))
     first = first_sheet_cells(cells).select(
         "workbook", "row_num", "col_num", "cell_type", "value", "date_style", "date1904", text.alias("text"))
-    head = first.filter(F.col("row_num") == 1).select("workbook", "col_num", F.col("text").alias("_header"))
+    head = workbook_headers(first.select("workbook", "row_num", "col_num", "text")).withColumnRenamed(
+        "header", "_header")
     body = first.filter(F.col("row_num") >= 2).join(head, ["workbook", "col_num"])
     serial = (F.col("cell_type") == "n") & F.col("date_style")
     moment = F.when(serial, serial_to_timestamp(F.col("value"), F.col("date1904"))).otherwise(
@@ -347,3 +348,32 @@ def read_workbook_rows(cells: DataFrame, schema: T.StructType, headers: dict[str
         body.groupBy("workbook", "row_num").agg(*aggs)
         .select(*schema.fieldNames(), F.col("workbook").alias("_source_file"), F.col("row_num").alias("_source_row"))
     )
+
+
+def read_workbooks(
+    spark: SparkSession, path: str, schema: T.StructType | None = None,
+    rename: dict[str, str] | None = None, with_source: bool = False,
+) -> DataFrame:
+    """Every ``.xlsx`` workbook under ``path`` as one table, aligned by header.
+
+    The first sheet of each workbook is read, row 1 holding the headers
+    (blank ones named ``Unnamed: N``, repeats ``x.1``, ``x.2``). ``rename``
+    maps a header to a column name. Without ``schema`` a first distributed
+    pass gathers the distinct headers and every column is text; with one, the
+    columns are typed as in :func:`read_workbook_rows`. ``with_source`` keeps
+    ``_source_file`` and ``_source_row``.
+    """
+    rename = rename or {}
+    cells = read_workbook_cells(spark, path)
+    if schema is None:
+        text = decoded_cell_text(F.col("cell_type"), F.col("value"), F.col("date_style"), F.col("date1904"))
+        decoded = first_sheet_cells(cells).select("workbook", "row_num", "col_num", text.alias("text"))
+        found = (
+            workbook_headers(decoded).groupBy("header").agg(F.min("col_num").alias("_pos"))
+            .orderBy("_pos", "header").collect()
+        )
+        schema = T.StructType([T.StructField(rename.get(r["header"], r["header"]), T.StringType()) for r in found])
+    headers = {rename.get(h, h): h for h in rename} | {f.name: f.name for f in schema.fields if f.name not in
+                                                       set(rename.values())}
+    out = read_workbook_rows(cells, schema, headers)
+    return out if with_source else out.drop("_source_file", "_source_row")

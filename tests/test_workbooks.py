@@ -141,3 +141,18 @@ def test_reads_handmade_workbooks(spark, out_dir):
     assert formulas == {'CONCAT("a","b")'}
     headers = workbook_cells.workbook_headers(decoded).filter("workbook like '%book0.xlsx'").orderBy("col_num")
     assert [r["header"] for r in headers.collect()] == ["Created_referido", "Unnamed: 1", "otra", "Unnamed: 3"]
+
+
+def test_read_workbooks_aligns_by_header(spark, out_dir):
+    from referlens.sources.workbook_files import read_workbooks
+
+    a = spark.createDataFrame([(1, "x", "p")], "id bigint, name string, extra string")
+    b = spark.createDataFrame([("y", 2)], "name string, id bigint")
+    write_workbooks(a, f"{out_dir}/a")
+    write_workbooks(b, f"{out_dir}/b")
+    table = read_workbooks(spark, out_dir, rename={"name": "nombre"}, with_source=True)
+    assert set(table.columns) == {"id", "nombre", "extra", "_source_file", "_source_row"}
+    got = sorted((r["id"], r["nombre"], r["extra"]) for r in table.collect())
+    assert got == [("1", "x", "p"), ("2", "y", None)]
+    typed = read_workbooks(spark, out_dir, schema=spark.createDataFrame([], "id bigint, name string").schema)
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, "x"), (2, "y")]
