@@ -31,3 +31,38 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: str = KEY) -> Dat
     :func:`latest_rows` over all of them.
     """
     return latest_rows(current.unionByName(incoming), key)
+
+
+VERSION = "version"
+
+
+def _versions(spark, table_dir: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{VERSION}=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (fs.globStatus(pattern) or []))
+
+
+def read_current(spark, table_dir: str) -> DataFrame | None:
+    """The newest completely written version of the current table, if any."""
+    versions = _versions(spark, table_dir)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/{VERSION}={versions[-1]}")
+
+
+def upsert_into_current(landed: DataFrame, table_dir: str, key: str = KEY) -> DataFrame:
+    """Merges newly landed exports into the current table and writes its next version.
+
+    The merge keeps the later export per referral and is idempotent, so a
+    run repeated after a stop writes the same table again. Each version is a
+    full Parquet table under ``version=<n>``; readers take the newest one
+    whose write completed.
+    """
+    spark = landed.sparkSession
+    versions = _versions(spark, table_dir)
+    current = read_current(spark, table_dir)
+    merged = latest_rows(landed, key) if current is None else merge_latest(current, landed.select(*current.columns), key)
+    target = f"{table_dir.rstrip('/')}/{VERSION}={(versions[-1] + 1) if versions else 0}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)

@@ -91,7 +91,8 @@ def quarantine_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_latest_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.latest_rows(landed_rows(spark, tables_dir))
+    """Merges the landed exports into a new current table, written to the shared folder."""
+    return latest.upsert_into_current(landed_rows(spark, tables_dir), run_dir(spark, "current-referrals"))
 
 
 # -- profile and filter ----------------------------------------------------

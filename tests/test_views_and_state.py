@@ -79,3 +79,13 @@ def test_count_distribution_law(spark, tables):
     dist = jobs.count_distribution(spark, tables).collect()
     named = jobs.filtered_rows(spark, tables).filter(F.col("referrer_name").isNotNull()).count()
     assert sum(r[0] * r[1] for r in dist) == named
+
+
+def test_current_table_versions(spark, landed, out_dir):
+    files = sorted(r[0] for r in landed.select("source_file").distinct().collect())
+    random.Random(3).shuffle(files)
+    for chunk in (files[:10], files[10:25], files[25:], files[25:]):
+        latest.upsert_into_current(landed.filter(F.col("source_file").isin(chunk)), out_dir)
+    current = latest.read_current(spark, out_dir)
+    want = latest.latest_rows(landed)
+    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
