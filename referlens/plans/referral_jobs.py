@@ -87,7 +87,10 @@ def check_dates_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine(raw_exports(spark, tables_dir))
+    """Writes the rows of rejected export files to their own table and returns it."""
+    folder = run_dir(spark, "quarantine")
+    quality.quarantine(raw_exports(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def upsert_latest_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,3 +343,32 @@ def land_referral_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "landing")
     return exports.land_exports(
         spark, table_path(tables_dir, "referral_rows"), f"{base}/landed", f"{base}/rejected_files")
+
+
+# -- parameterised entry points ----------------------------------------------
+
+def detail_for(
+    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None,
+    status_in=None, valid_in=None, site_in=None, whole_end_day: bool = False,
+) -> DataFrame:
+    """The filtered detail for any choice of bounds and value lists (each optional).
+
+    A missing bound is the data's earliest or latest creation day; a null or
+    empty list means no test on that column; a ``None`` element selects
+    missing values.
+    """
+    spec = ReferralFilter(
+        start=start, end=end, status_in=_tuple(status_in), valid_in=_tuple(valid_in),
+        site_in=_tuple(site_in), whole_end_day=whole_end_day)
+    return filters.filter_referrals(landed_rows(spark, tables_dir), spec)
+
+
+def ranking_for(spark: SparkSession, tables_dir: str, view: ReferralFilter) -> tuple[DataFrame, DataFrame]:
+    """``(leaderboard, count_values)`` for a view: the ranking after its count filter,
+    and the distinct counts users can pick, taken before that filter."""
+    counts = ranking.referrer_counts(filters.filter_referrals(landed_rows(spark, tables_dir), view))
+    return ranking.leaderboard(ranking.filter_by_count(counts, view.counts_in)), ranking.count_values(counts)
+
+
+def _tuple(values):
+    return None if values is None else tuple(values)

@@ -112,3 +112,15 @@ def test_empty_and_undated(spark, raw):
     assert check_dates(raw.filter("referral_id = 8")).first()["n_dated"] == 0
     empty = land(raw.filter(F.lit(False)))
     assert filters.filter_referrals(empty, ReferralFilter()).count() == 0
+
+
+def test_parameterised_entry_points(spark, tables):
+    from referlens.plans import referral_jobs as jobs
+
+    a = jobs.detail_for(spark, tables, dt.date(2023, 1, 1), dt.date(2023, 12, 31), ["active", "past_due", None],
+                        ["yes"], ["installed", "installing", "survey_done"])
+    assert a.count() == jobs.filter_referrals(spark, tables).count()
+    assert jobs.detail_for(spark, tables, status_in=[]).count() == jobs.referral_detail(spark, tables).count()
+    board, offered = jobs.ranking_for(spark, tables, jobs.STANDARD_VIEW)
+    assert board.count() == jobs.referrer_leaderboard(spark, tables).count()
+    assert sorted(r[0] for r in offered.collect()) == sorted(r[0] for r in jobs.count_values(spark, tables).collect())
