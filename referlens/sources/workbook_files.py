@@ -277,8 +277,27 @@ def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "content")
     )
+    return cells_of_files(files)
+
+
+def workbook_cell_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stored cells of ``.xlsx`` files as they arrive under ``path`` (a stream)."""
+    ship_package(spark)
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return cells_of_files(reader.load(path))
+
+
+def cells_of_files(files: DataFrame) -> DataFrame:
+    """Decodes ``binaryFile`` rows (``path``, ``content``) into stored cells, one task per file batch."""
+    files = files.select("path", "content")
     names = CELL_SCHEMA.fieldNames()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,3 +156,28 @@ def test_read_workbooks_aligns_by_header(spark, out_dir):
     assert got == [("1", "x", "p"), ("2", "y", None)]
     typed = read_workbooks(spark, out_dir, schema=spark.createDataFrame([], "id bigint, name string").schema)
     assert sorted(tuple(r) for r in typed.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_workbook_files_stream(spark, out_dir):
+    from referlens.sources.workbook_files import workbook_cell_stream
+    from referlens.streaming import landing
+
+    header = ["Created_referido", "instalaciones_tiempo_kustomer", "phone_referido", "codigo_referidos",
+              "suscripcion_status", "instal_valid (from suscripciones)", "state_stepper (from Site)",
+              "nombre_del_cliente_referidor"]
+    cols = ", ".join(f"`{h}` string" for h in header)
+    # Made-up uploads: one good workbook, one with a malformed date.
+    good = spark.createDataFrame([("2023-03-01", None, "3001", "A", "active", "yes", "done", "Ana")], cols)
+    bad = spark.createDataFrame([("01/03/2023", None, "3002", "B", "active", "yes", "done", "Beto")], cols)
+    write_workbooks(good, f"{out_dir}/in/good")
+    landing.start_workbook_landing(
+        spark, f"{out_dir}/in", f"{out_dir}/rows", f"{out_dir}/rejected", f"{out_dir}/ck",
+        read_cells=workbook_cell_stream)
+    write_workbooks(bad, f"{out_dir}/in/bad")
+    landing.start_workbook_landing(
+        spark, f"{out_dir}/in", f"{out_dir}/rows", f"{out_dir}/rejected", f"{out_dir}/ck",
+        read_cells=workbook_cell_stream)
+    rows = landing.read_workbook_rows(spark, f"{out_dir}/rows").collect()
+    assert [(r["referrer_name"], r["created_at"]) for r in rows] == [("Ana", dt.datetime(2023, 3, 1))]
+    rejected = spark.read.parquet(f"{out_dir}/rejected").collect()
+    assert [r["reason"] for r in rejected] == ["malformed_date"]
