@@ -148,3 +148,30 @@ def count_quantiles(counts: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99),
     est = counts.agg(F.percentile_approx(COUNT, list(qs), accuracy).alias("_v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("bigint"))
+
+
+def installation_lag_by_month(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per calendar month of creation: referrals, installed ones, install rate and
+    the approximate median and 90th percentile of days from creation to installation.
+
+    Installations logged before their creation (data-entry errors) count as
+    installed but stay out of the lag percentiles. One partial/final
+    aggregate; the percentiles use a mergeable sketch (rank error 1/accuracy).
+    """
+    lag = F.timestamp_diff("SECOND", F.col("created_at"), F.col("installed_at")) / F.lit(86_400.0)
+    rows = df.select(
+        F.trunc(F.col("created_at").cast("date"), "month").alias("month"),
+        F.col("installed_at").isNotNull().alias("_installed"),
+        F.when(lag >= 0, lag).alias("_lag"),
+    ).filter(F.col("month").isNotNull())
+    out = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_referrals"),
+        F.count_if("_installed").alias("n_installed"),
+        F.percentile_approx("_lag", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return out.select(
+        "month", "n_referrals", "n_installed",
+        (F.col("n_installed") / F.col("n_referrals")).alias("install_rate"),
+        F.col("_q")[0].alias("median_days_to_install"),
+        F.col("_q")[1].alias("p90_days_to_install"),
+    )

@@ -372,3 +372,8 @@ def ranking_for(spark: SparkSession, tables_dir: str, view: ReferralFilter) -> t
 
 def _tuple(values):
     return None if values is None else tuple(values)
+
+
+def installation_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast referred customers get installed, per month of creation."""
+    return ranking.installation_lag_by_month(landed_rows(spark, tables_dir))

@@ -89,3 +89,27 @@ def test_current_table_versions(spark, landed, out_dir):
     current = latest.read_current(spark, out_dir)
     want = latest.latest_rows(landed)
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_installation_lag_against_brute_force(spark, landed):
+    got = {r["month"]: r for r in ranking.installation_lag_by_month(landed).collect()}
+    rows = landed.select("created_at", "installed_at").collect()
+    by_month = {}
+    for c, i in rows:
+        if c is None:
+            continue
+        m = c.date().replace(day=1)
+        by_month.setdefault(m, []).append(None if i is None else (i - c).total_seconds() / 86400)
+    assert set(got) == set(by_month)
+    for m, lags in by_month.items():
+        r = got[m]
+        assert r["n_referrals"] == len(lags)
+        assert r["n_installed"] == sum(x is not None for x in lags)
+        ok = sorted(x for x in lags if x is not None and x >= 0)
+        if not ok:
+            assert r["median_days_to_install"] is None
+            continue
+        for q, col in ((0.5, "median_days_to_install"), (0.9, "p90_days_to_install")):
+            rank_lo = sum(1 for x in ok if x < r[col])
+            rank_hi = sum(1 for x in ok if x <= r[col])
+            assert rank_lo - 1 <= q * len(ok) <= rank_hi + 1
