@@ -246,11 +246,17 @@ def register(spark: SparkSession) -> None:
 def write_workbooks(
     df: DataFrame, path: str, headers: dict[str, str] | None = None,
     max_rows: int = SHEET_DATA_ROW_LIMIT, group_col: str | None = None,
-    marker_col: str | None = None, sheet_name: str = "Sheet1",
+    marker_col: str | None = None, sheet_name: str = "Sheet1", order_by: list[str] | None = None,
 ) -> None:
-    """Writes ``df`` as workbooks under ``path`` (a new folder)."""
+    """Writes ``df`` as workbooks under ``path`` (a new folder).
+
+    ``order_by`` sorts the rows inside each task before writing, so every
+    workbook lists its rows in that order without a global sort.
+    """
     if not 0 < max_rows <= SHEET_DATA_ROW_LIMIT:
         raise ValueError(f"max_rows must lie in 1..{SHEET_DATA_ROW_LIMIT}")
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
     register(df.sparkSession)
     writer = (
         df.write.format(FORMAT).mode("append")

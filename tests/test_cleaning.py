@@ -93,3 +93,16 @@ def test_decoded_cells(spark):
     got = df.select(decoded_cell_text(F.col("t"), F.col("v"), F.col("ds"), F.col("d1904")).alias("x"), "want")
     for r in got.collect():
         assert r["x"] == r["want"]
+
+
+def test_dataframe_typing_helpers(spark):
+    from referlens.operators.typing import parse_dates, stringify_ids
+
+    df = spark.createDataFrame([("2023-3-1", " 2023-03-02 10:00 ", 3001234567.0, "007"),
+                                ("N/A", None, float("nan"), "  ")],
+                               "created_at string, installed_at string, phone double, referral_code string")
+    rows = stringify_ids(parse_dates(df)).collect()
+    assert rows[0]["created_at"] == dt.datetime(2023, 3, 1)
+    assert rows[0]["installed_at"] == dt.datetime(2023, 3, 2, 10, 0)
+    assert (rows[0]["phone"], rows[0]["referral_code"]) == ("3001234567", "007")
+    assert tuple(rows[1]) == (None, None, None, None)
