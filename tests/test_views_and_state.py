@@ -1,6 +1,5 @@
 """Saved views against a per-view brute force; latest state; estimates."""
 
-import os
 import random
 
 import pytest
