@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from referlens.schema import FACETS, ReferralFilter
+from referlens.schema import CREATED_MONTH, FACETS, ReferralFilter
 
 
 def midnight(day: dt.date | dt.datetime | str) -> Column:
@@ -73,16 +73,22 @@ def filter_date_range(
 
     With ``whole_end_day`` every time on the end day passes. A null bound (no
     dated rows) or a null value never passes; a start after the end keeps
-    nothing.
+    nothing. Rows of a stored landed table carrying its month folder column
+    also get the implied month range, which prunes whole folders.
     """
     if start is None or end is None:
         return df.filter(F.lit(False))
     c = F.col(col)
     lo = midnight(start)
+    last_day = end + dt.timedelta(days=1) if whole_end_day else end
     if whole_end_day:
-        cond = (c >= lo) & (c < midnight(end + dt.timedelta(days=1)))
+        cond = (c >= lo) & (c < midnight(last_day))
     else:
         cond = c.between(lo, midnight(end))
+    if col == "created_at" and CREATED_MONTH in df.columns:
+        first = F.lit(start.replace(day=1).isoformat()).cast("date")
+        final = F.lit(last_day.replace(day=1).isoformat()).cast("date")
+        cond = cond & F.col(CREATED_MONTH).between(first, final)
     return df.filter(cond)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from referlens.operators import filters, latest, quality, ranking, views
-from referlens.schema import LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
+from referlens.schema import CREATED_MONTH, LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
 from referlens.session import derived_table, run_dir, spread_narrow_scan
 from referlens.sources import exports, workbook_cells, workbook_files
 
@@ -38,26 +38,32 @@ def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_exports(spark, table_path(tables_dir, "referral_rows"))
 
 
-def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False, prunable: bool = False) -> DataFrame:
     """Typed rows of every accepted export file.
 
     The raw sheets are landed once per state of the input files into a
-    Parquet table in the shared folder; every job then scans that table, so
-    filters and column pruning reach typed columns. ``reused`` is kept for
-    callers that read the rows several times; the stored table serves both.
+    Parquet table in the shared folder, range-clustered by creation time and
+    laid out in one folder per creation month; every job then scans that
+    table, so filters and column pruning reach typed columns. With
+    ``prunable`` the month column is kept, so date windows prune folders;
+    callers then select the landed columns for their output. ``reused`` is
+    kept for callers that read the rows several times.
     """
     source = table_path(tables_dir, "referral_rows")
 
     def build() -> DataFrame:
-        # Sorting inside each task (no shuffle) keeps every row group to a
-        # narrow creation range, so date windows skip most of the table.
-        return exports.land(raw_exports(spark, tables_dir)).sortWithinPartitions("created_at")
+        landed = exports.land(raw_exports(spark, tables_dir))
+        month = F.trunc(F.col("created_at").cast("date"), "month")
+        return landed.withColumn(CREATED_MONTH, month).repartitionByRange("created_at").sortWithinPartitions(
+            "created_at")
 
-    return derived_table(spark, "landed", source, build)
+    stored = derived_table(spark, "landed", source, build, partition_by=[CREATED_MONTH])
+    return stored.select(*LANDED_COLUMNS, CREATED_MONTH) if prunable else stored.select(*LANDED_COLUMNS)
 
 
 def filtered_rows(spark: SparkSession, tables_dir: str, view: ReferralFilter = STANDARD_VIEW) -> DataFrame:
-    return filters.filter_referrals(landed_rows(spark, tables_dir), view)
+    rows = filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), view)
+    return rows.select(*LANDED_COLUMNS)
 
 
 def standard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,17 +120,20 @@ def resolve_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referral_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row inside the default window, no facet test."""
-    return filters.filter_referrals(landed_rows(spark, tables_dir, reused=True), ReferralFilter())
+    rows = filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), ReferralFilter())
+    return rows.select(*LANDED_COLUMNS)
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = STANDARD_VIEW
-    return filters.filter_date_range(landed_rows(spark, tables_dir), v.start, v.end)
+    rows = filters.filter_date_range(landed_rows(spark, tables_dir, prunable=True), v.start, v.end)
+    return rows.select(*LANDED_COLUMNS)
 
 
 def filter_date_range_whole_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = STANDARD_VIEW
-    return filters.filter_date_range(landed_rows(spark, tables_dir), v.start, v.end, whole_end_day=True)
+    rows = filters.filter_date_range(landed_rows(spark, tables_dir, prunable=True), v.start, v.end, whole_end_day=True)
+    return rows.select(*LANDED_COLUMNS)
 
 
 def filter_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +146,7 @@ def filter_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facet_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = STANDARD_VIEW
-    window = filters.filter_date_range(landed_rows(spark, tables_dir), v.start, v.end)
+    window = filters.filter_date_range(landed_rows(spark, tables_dir, prunable=True), v.start, v.end)
     return filters.facet_value_counts(window)
 
 
@@ -360,13 +369,13 @@ def detail_for(
     spec = ReferralFilter(
         start=start, end=end, status_in=_tuple(status_in), valid_in=_tuple(valid_in),
         site_in=_tuple(site_in), whole_end_day=whole_end_day)
-    return filters.filter_referrals(landed_rows(spark, tables_dir), spec)
+    return filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), spec).select(*LANDED_COLUMNS)
 
 
 def ranking_for(spark: SparkSession, tables_dir: str, view: ReferralFilter) -> tuple[DataFrame, DataFrame]:
     """``(leaderboard, count_values)`` for a view: the ranking after its count filter,
     and the distinct counts users can pick, taken before that filter."""
-    counts = ranking.referrer_counts(filters.filter_referrals(landed_rows(spark, tables_dir), view))
+    counts = ranking.referrer_counts(filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), view))
     return ranking.leaderboard(ranking.filter_by_count(counts, view.counts_in)), ranking.count_values(counts)
 
 

@@ -66,6 +66,12 @@ LANDED_SCHEMA = T.StructType([
 ])
 LANDED_COLUMNS = LANDED_SCHEMA.fieldNames()
 
+# Folder column of a stored landed table: first day of the creation month.
+# Date predicates on ``created_at`` do not skip Parquet data for zone-less
+# timestamps, so stored tables are laid out by month and date filters add the
+# implied month predicate when this column is present.
+CREATED_MONTH = "created_month"
+
 # Declared schema of an exported referral sheet table, as it is stored.
 EXPORT_SCHEMA = T.StructType([
     T.StructField("referral_id", T.LongType()),

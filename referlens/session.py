@@ -113,13 +113,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def derived_table(spark: SparkSession, purpose: str, source_path: str, build):
+def derived_table(spark: SparkSession, purpose: str, source_path: str, build,
+                  partition_by: list[str] | None = None):
     """A table derived from the files at ``source_path``, built once per input state.
 
     ``build()`` returns the DataFrame to store. It is written as Parquet under
     the shared folder the first time, and later calls in the same application
     read the stored table while the input files are unchanged (same names,
     sizes and modification times); a changed input builds a new table.
+    ``partition_by`` lays the table out in one folder per value.
     """
     key = (spark.sparkContext.applicationId, purpose, input_signature(spark, source_path))
     path = _DERIVED.get(key)
@@ -127,6 +129,9 @@ def derived_table(spark: SparkSession, purpose: str, source_path: str, build):
         path = None
     if path is None:
         path = run_dir(spark, purpose)
-        build().write.parquet(path)
+        writer = build().write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         _DERIVED[key] = path
     return spark.read.parquet(path)
