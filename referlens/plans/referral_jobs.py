@@ -42,8 +42,8 @@ def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False, prun
     """Typed rows of every accepted export file.
 
     The raw sheets are landed once per state of the input files into a
-    Parquet table in the shared folder, range-clustered by creation time and
-    laid out in one folder per creation month; every job then scans that
+    Parquet table in the shared folder, laid out in one folder per creation
+    month (rows sorted by creation time inside each file); every job then scans that
     table, so filters and column pruning reach typed columns. With
     ``prunable`` the month column is kept, so date windows prune folders;
     callers then select the landed columns for their output. ``reused`` is
@@ -52,9 +52,12 @@ def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False, prun
     source = table_path(tables_dir, "referral_rows")
 
     def build() -> DataFrame:
+        # REBALANCE shuffles by month and lets adaptive execution split a
+        # large month into advisory-size tasks and merge small ones, so the
+        # files per month stay few and bounded without a sampling pass.
         landed = exports.land(raw_exports(spark, tables_dir))
         month = F.trunc(F.col("created_at").cast("date"), "month")
-        return landed.withColumn(CREATED_MONTH, month).repartitionByRange("created_at").sortWithinPartitions(
+        return landed.withColumn(CREATED_MONTH, month).hint("rebalance", CREATED_MONTH).sortWithinPartitions(
             "created_at")
 
     stored = derived_table(spark, "landed", source, build, partition_by=[CREATED_MONTH])
