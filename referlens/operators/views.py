@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from referlens.operators.filters import day_start
 from referlens.operators.ranking import COUNT, REFERRER
+from referlens.schema import CREATED_MONTH
 
 # Facet column of the landed rows and list column of the views, per facet.
 FACET_LISTS = {
@@ -69,11 +70,19 @@ def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None
     window (both ends inclusive, null never passing) and each tested facet
     equals one of the chosen values exactly.
     """
-    columns = list(landed.columns) if columns is None else columns
+    columns = [c for c in landed.columns if c != CREATED_MONTH] if columns is None else columns
     view_keys = _view_keys(views)
     # At most eight wildcard masks exist; only those in use are probed.
     masks = sorted(r["_mask"] for r in view_keys.select("_mask").distinct().collect())
     keys = view_keys.join(view_windows(views, landed), "view_id")
+    if CREATED_MONTH in landed.columns:
+        # Rows of a stored landed table: only months inside some view's window
+        # can match, so the union of the windows prunes month folders.
+        span = keys.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
+        if span["lo"] is not None and span["hi"] is not None:
+            first = F.lit(span["lo"].date().replace(day=1).isoformat()).cast("date")
+            final = F.lit(span["hi"].date().replace(day=1).isoformat()).cast("date")
+            landed = landed.filter(F.col(CREATED_MONTH).between(first, final))
     if not masks:
         # No saved view: an empty result with the same columns.
         return landed.select(F.lit(None).cast("bigint").alias("view_id"), *columns).filter(F.lit(False))

@@ -261,7 +261,7 @@ def view_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _view_matches(spark: SparkSession, tables_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     saved = saved_views(spark, tables_dir)
-    return saved, views.view_matches(saved, landed_rows(spark, tables_dir, reused=True), columns)
+    return saved, views.view_matches(saved, landed_rows(spark, tables_dir, prunable=True), columns)
 
 
 def view_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
