@@ -347,7 +347,8 @@ def referral_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refreshes every dashboard output for the standard view; one summary row per output."""
     from referlens.plans import dashboard
 
-    return dashboard.refresh(spark, raw_exports(spark, tables_dir), run_dir(spark, "dashboard"), STANDARD_VIEW)
+    return dashboard.refresh(spark, raw_exports(spark, tables_dir), run_dir(spark, "dashboard"), STANDARD_VIEW,
+                             landed=landed_rows(spark, tables_dir, prunable=True))
 
 
 def land_referral_table(spark: SparkSession, tables_dir: str) -> DataFrame:

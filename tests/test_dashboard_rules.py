@@ -1,6 +1,7 @@
 """Window, facet and ranking rules on a small hand-made export."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,18 @@ def test_parameterised_entry_points(spark, tables):
     board, offered = jobs.ranking_for(spark, tables, jobs.STANDARD_VIEW)
     assert board.count() == jobs.referrer_leaderboard(spark, tables).count()
     assert sorted(r[0] for r in offered.collect()) == sorted(r[0] for r in jobs.count_values(spark, tables).collect())
+
+
+def test_dashboard_refresh(spark, raw, out_dir):
+    from referlens.plans import dashboard
+
+    summary = {r["output"]: r["n_rows"] for r in dashboard.refresh(spark, raw, out_dir, ReferralFilter()).collect()}
+    assert summary["landed"] == 10
+    assert summary["rejected_files"] == 1
+    assert summary["detail"] == 8
+    assert summary["counts"] == 4
+    board = spark.read.parquet(f"{out_dir}/leaderboard").orderBy("position").collect()
+    assert [(r[0], r[1]) for r in board] == [("Ana", 3), ("Beto", 2), ("ana", 1), ("Ángela", 1)]
+    guard = spark.read.parquet(f"{out_dir}/date_quality").first()
+    assert guard["dates_valid"] is False  # one export holds malformed dates
+    assert os.path.isdir(f"{out_dir}/export")
