@@ -15,22 +15,34 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, also installed as the checkpoint folder."""
+    """The cluster's shared folder, also installed as the checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``; where only ``setCheckpointDir`` was
+    called, the folder given there is used.
+    """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
     current = sc.getCheckpointDir()
-    if current:
-        return configured or current
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None) or current
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
         # In local mode driver and executors are one process on one machine,
         # so a fresh folder of this machine is shared by construction.
         configured = tempfile.mkdtemp(prefix="referlens-")
-    sc.setCheckpointDir(configured)
+    if not current:
+        sc.setCheckpointDir(configured)
     return configured
 
 
+def mounted_path(uri: str) -> str:
+    """The path under which workers open a folder given as a path or ``file:`` URI."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri:
+        raise RuntimeError(f"{uri} is not mounted as a file system on the workers")
+    return uri
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     root = shared_dir(spark).rstrip("/")
@@ -49,6 +61,7 @@ def ship_package(spark: SparkSession) -> None:
     added with ``addPyFile``.
     """
     import importlib.util
+    import io
     import os
     import zipfile
 
@@ -60,15 +73,17 @@ def ship_package(spark: SparkSession) -> None:
         return
     root = os.path.dirname(os.path.abspath(importlib.util.find_spec("referlens").origin))
     target = run_dir(spark, "package") + ".zip"
-    if "://" in target:
-        raise RuntimeError("install referlens on the executors or set spark.referlens.installed=true")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    out.write(packed.getvalue())
+    out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
