@@ -2,14 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from referlens.llm import simhash_groups
+from referlens.llm import compression_bands as quality_bands
+from referlens.llm import compression_quality as quality_classifier
+from referlens.llm import kneser_ney, license_templates, simhash_groups
 from referlens.llm.texts import read_table
 
+#: Lowest quality score of documents that are kept.
+KEEP_QUALITY = 0.7
+
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, two bits apart at most."""
     groups = simhash_groups.near_duplicate_groups(read_table(spark, tables_dir, "documents"), 3, 2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _in_fold(remainder: int, folds: int) -> Column:
+    """Whether a document belongs to the held-out fold, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder, F.lit(False))
+
+
+def compression_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality verdict of every document: repeated words, length, and how well it compresses."""
+    return quality_bands.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return license_templates.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document from a classifier that never saw the held-out fold's labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~_in_fold(2, 4))
+    model = quality_classifier.fit_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    score = quality_classifier.quality_score("text", model)
+    return docs.select("doc_id", _in_fold(2, 4).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= KEEP_QUALITY).cast("int"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a bigram model of the documents not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", _in_fold(2, 7).alias("held_out"), "text")
+    model = kneser_ney.train(docs.where("not held_out"))
+    return kneser_ney.score_texts(docs, model, keep=("doc_id", "held_out"))
