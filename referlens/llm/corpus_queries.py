@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from referlens.llm import compression_bands as quality_bands
 from referlens.llm import compression_quality as quality_classifier
-from referlens.llm import kneser_ney, license_templates, simhash_groups
-from referlens.llm.texts import read_table
+from referlens.llm import benchmark_overlap, kneser_ney, license_templates, line_runs, simhash_groups, source_mix
+from referlens.llm.texts import read_table, stored
 
 #: Lowest quality score of documents that are kept.
 KEEP_QUALITY = 0.7
 
+#: Levels of the source tree and the weights of their names; others weigh 1.
+MIX_LEVELS = ("domain", "lang", "source")
+MIX_WEIGHTS = ({"brief": 1, "article": 6, "long_read": 3}, {"en": 5, "de": 2, "fr": 2, "es": 1}, {})
+
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, two bits apart at most."""
@@ -50,3 +54,34 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", _in_fold(2, 7).alias("held_out"), "text")
     model = kneser_ney.train(docs.where("not held_out"))
     return kneser_ney.score_texts(docs, model, keep=("doc_id", "held_out"))
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without line runs that an earlier document holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_runs.drop_repeated_runs(docs)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark text, with the share of it they hold."""
+    return benchmark_overlap.benchmark_leaks(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def _with_domain(docs: DataFrame) -> DataFrame:
+    """Adds ``domain``: briefs, articles or long reads, by length."""
+    size = F.length("text")
+    return docs.withColumn("domain", F.when(size < 500, "brief").when(size < 10_000, "article").otherwise("long_read"))
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed to the production weights, with ``epochs`` per document."""
+    docs = _with_domain(docs)
+    sizes = stored(docs.select("doc_id", *MIX_LEVELS, source_mix.count_words("text").alias("n_tokens")), "token-counts")
+    return source_mix.apply_mix(docs, source_mix.plan_mix(sizes, MIX_LEVELS, MIX_WEIGHTS), MIX_LEVELS)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents chosen so that domains, languages and sources reach their weights."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    return mix_documents(docs).drop("text")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from referlens.llm.texts import text_bytes
+from referlens.llm.texts import PLAIN_BYTES, text_bytes
 
 #: Phrases that name a licence without its wording, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -62,17 +62,13 @@ TEMPLATES = (
 )
 
 _MARKUP = re.compile(r"<<(optional|end|any \d+)>>")
-#: Lower-cases A-Z and blanks every other ASCII character but digits and letters.
-_WORD_BYTES = bytes(
-    c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
           "score double, n_templates long")
 
 
 def license_words(text: bytes) -> list[bytes]:
     """Lower-cased runs of letters, digits and non-ASCII characters."""
-    return text.translate(_WORD_BYTES).split()
+    return text.translate(PLAIN_BYTES).split()
 
 
 @dataclass

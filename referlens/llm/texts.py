@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from referlens.session import run_dir, ship_package
 
 
+#: Lower-cases A-Z and blanks every other ASCII character but digits and letters.
+PLAIN_BYTES = bytes(
+    c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+
+
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     return [t or b"" for t in texts.cast(pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()).to_pylist()]

@@ -102,3 +102,8 @@ def token_pairs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             before[0] = carried
         carried = tokens[-1]
         yield owner + first, before, tokens
+
+
+def text_word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of all words of one text, in order; A-Z must be lower-cased already."""
+    return np.concatenate([word_hashes(part)[0] for _, (part,), _, _ in _pieces([text])] or [np.zeros(0, np.uint64)])
