@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from referlens.llm import compression_bands as quality_bands
 from referlens.llm import compression_quality as quality_classifier
-from referlens.llm import benchmark_overlap, kneser_ney, license_templates, line_runs, simhash_groups, source_mix
+from referlens.llm import (
+    benchmark_overlap,
+    kneser_ney,
+    license_templates,
+    line_runs,
+    simhash_groups,
+    source_mix,
+    unigram_counts,
+)
 from referlens.llm.texts import read_table, stored
 
 #: Lowest quality score of documents that are kept.
@@ -85,3 +95,10 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents chosen so that domains, languages and sources reach their weights."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
     return mix_documents(docs).drop("text")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the 32,000-piece vocabulary of the tokenizer folder."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents")
+    return unigram_counts.count_tokens(docs, unigram_counts.Vocabulary.from_file(path))
