@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from referlens.llm.texts import PLAIN_BYTES, text_bytes
 from referlens.llm.token_hashes import text_word_hashes
@@ -123,15 +125,15 @@ def _blocks(benchmark: DataFrame) -> Iterator[SeedIndex]:
     yield SeedIndex.build(ids, words)
 
 
-def _leaks(text: Column, index: SeedIndex, id_type: str, share: float) -> Column:
-    kind = f"array<struct<item_id:{id_type},covered:bigint,item_words:bigint,coverage:double,tiles:bigint>>"
+def _leaks(text: Column, index: SeedIndex, id_type: DataType, share: float) -> Column:
+    kind = f"array<struct<item_id:{id_type.simpleString()},covered:bigint,item_words:bigint,coverage:double,tiles:bigint>>"
+
+    names = ("item_id", "covered", "item_words", "coverage", "tiles")
+    kinds = (to_arrow_type(id_type), pa.int64(), pa.int64(), pa.float64(), pa.int64())
 
     def look(texts: pa.Array) -> pa.Array:
-        names = ("item_id", "covered", "item_words", "coverage", "tiles")
         rows = [[dict(zip(names, leak, strict=True)) for leak in index.leaks(t, share)] for t in text_bytes(texts)]
-        ids = pa.array(index.ids).type
-        fields = zip(names, (ids, pa.int64(), pa.int64(), pa.float64(), pa.int64()), strict=True)
-        return pa.array(rows, pa.list_(pa.struct(list(fields))))
+        return pa.array(rows, pa.list_(pa.struct(list(zip(names, kinds, strict=True)))))
 
     return F.arrow_udf(look, kind)(text)
 
@@ -144,7 +146,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = LEAKED
     and are never found; null texts match nothing. Rows repeated on either side
     give repeated results. Other columns are ignored.
     """
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    id_type = benchmark.schema["item_id"].dataType
     found = [docs.select("doc_id", F.explode(_leaks(F.col("text"), index, id_type, share)).alias("leak"))
              for index in _blocks(benchmark)]
     return reduce(DataFrame.union, found).select("doc_id", "leak.*")
@@ -152,7 +154,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = LEAKED
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, share: float = LEAKED_SHARE) -> DataFrame:
     """The documents that contain no benchmark text; columns unchanged, nothing is shuffled."""
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    id_type = benchmark.schema["item_id"].dataType
     for index in _blocks(benchmark):
         docs = docs.where(F.size(_leaks(F.col("text"), index, id_type, share)) == 0)
     return docs

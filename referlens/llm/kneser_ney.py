@@ -306,7 +306,7 @@ def train(docs: DataFrame, folder: str | None = None) -> BigramModel:
 
     pairs = texts.mapInArrow(count_pairs, _BLOCK).groupBy("shard").applyInArrow(write_pairs, _BLOCK)
     stats = pairs.groupBy("shard").applyInArrow(write_word_stats, _SUMMARY).collect()  # one short row per array
-    grams = next(_discounts(r.n1, r.n2, r.n3, r.n4) for r in stats if r.shard < 0)
+    grams = next((_discounts(r.n1, r.n2, r.n3, r.n4) for r in stats if r.shard < 0), none)
     follows = {n: sum(r[n] for r in stats if r.shard >= 0) for n in ("entries", "total", "n1", "n2", "n3", "n4")}
     words = _discounts(*(follows[f"n{i}"] for i in (1, 2, 3, 4)))
     return BigramModel(
