@@ -17,7 +17,7 @@ from referlens.schema import MISSING_TOKENS
 # H:MM[:SS[.fraction]] and a zone suffix Z or +HH:MM / -HH:MM.
 DATE_TEXT_PATTERN = (
     r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
 
 _DATE_BODY = DATE_TEXT_PATTERN[1:-1]
@@ -89,7 +89,8 @@ def _rewrite_date(s: Column) -> Column:
     s = F.regexp_replace(s, r" ::\.$", " 00:00:00")          # no time of day
     s = F.regexp_replace(s, r" (\d):", " 0$1:")               # one-digit hour
     s = F.regexp_replace(s, r":\.", ":00.")                   # no seconds
-    return F.regexp_replace(s, r"\.$", "")                    # no fraction
+    s = F.regexp_replace(s, r"\.$", "")                       # no fraction
+    return F.regexp_replace(s, r"(\.\d{6})\d+$", "$1")        # cut to microseconds
 
 
 def date_is_malformed(c: Column, single_reference: bool = False) -> Column:
@@ -99,18 +100,21 @@ def date_is_malformed(c: Column, single_reference: bool = False) -> Column:
 
 
 def number_text(x: Column) -> Column:
-    """Plain text of a double: whole numbers as digits, others as short decimals.
+    """Plain text of a double: whole numbers as digits, others as shortest decimals.
 
-    NaN and null give null; no exponent is ever produced for finite values
-    below 1e20.
+    The shortest text of the double (``1.25E-19``) is written out without its
+    exponent, whatever its size. NaN and null give null.
     """
-    whole = x.try_cast("decimal(38,0)")
-    frac = x.try_cast("decimal(38,18)").cast("string")
-    frac = F.regexp_replace(F.regexp_replace(frac, r"0+$", ""), r"\.$", "")
+    shortest = F.abs(x).cast("string")
+    digits = F.regexp_replace(shortest, r"E.*|\.", "")
+    exponent = F.coalesce(F.regexp_extract(shortest, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    point = F.length(F.substring_index(shortest, ".", 1)) + exponent  # digits before the decimal point
+    whole = F.when(point > 0, F.rpad(digits.substr(F.lit(1), point), point, F.lit("0"))).otherwise(F.lit("0"))
+    part = F.when(point >= 0, digits.substr(point + 1, F.length(digits))).otherwise(
+        F.concat(F.repeat(F.lit("0"), -point), digits))
+    part = F.regexp_replace(F.concat(F.lit("."), part), r"\.?0*$", "")
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
-        .when((x == F.floor(x)) & whole.isNotNull(), whole.cast("string"))
-        .when(frac.isNotNull(), frac)
-        .otherwise(x.cast("string"))
+        .when(shortest == "Infinity", x.cast("string"))
+        .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), whole, part))
     )
-

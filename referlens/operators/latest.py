@@ -16,12 +16,15 @@ KEY = "referral_id"
 def latest_rows(landed: DataFrame, key: str = KEY) -> DataFrame:
     """One row per ``key``: the latest exported state.
 
-    ``max_by`` is a plain aggregate, so each task keeps only its newest row
-    per referral before the shuffle instead of sorting all versions.
+    The newest export of each referral is found from three narrow columns;
+    the full rows are then only filtered, by a join with that list. Repeats
+    inside one export are equal in every column and collapse in a hash
+    aggregate, so full rows are never sorted by their content.
     """
-    cols = landed.columns
-    newest = F.max_by(F.struct(*cols), F.struct("exported_at", "source_file"))
-    return landed.groupBy(key).agg(newest.alias("_row")).select("_row.*")
+    export = F.struct("exported_at", "source_file")
+    newest = landed.groupBy(F.col(key).alias("_key")).agg(F.max(export).alias("_newest"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("source_file") == F.col("_newest.source_file"))
+    return landed.join(newest, same, "left_semi").distinct()
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = KEY) -> DataFrame:
@@ -64,5 +67,6 @@ def upsert_into_current(landed: DataFrame, table_dir: str, key: str = KEY) -> Da
     current = read_current(spark, table_dir)
     merged = latest_rows(landed, key) if current is None else merge_latest(current, landed.select(*current.columns), key)
     target = f"{table_dir.rstrip('/')}/{VERSION}={(versions[-1] + 1) if versions else 0}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    # Without its marker the folder is what a stopped run left of this version.
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)

@@ -10,10 +10,12 @@ mask in use: an equi-join, so no row is paired with views it cannot match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from referlens.operators.filters import day_start
+from referlens.operators.filters import midnight
 from referlens.operators.ranking import COUNT, REFERRER
 from referlens.schema import CREATED_MONTH
 
@@ -24,28 +26,31 @@ FACET_LISTS = {
     "site_state": "site_in",
 }
 
-# Largest expanded key table that is shipped to every executor.
-BROADCAST_KEY_LIMIT = 2_000_000
 
+def _windows(views: DataFrame, landed: DataFrame) -> DataFrame:
+    """``views`` with their windows; the data's bounds are read once, if a view needs them."""
+    if views.filter("start_date is null or end_date is null").isEmpty():
+        lo = hi = None
+    else:
+        lo, hi = landed.agg(F.min("created_at"), F.max("created_at")).first()
+    return views.withColumns({
+        "window_start": F.coalesce(F.col("start_date").cast("timestamp_ntz"), _midnight_or_null(lo)),
+        "window_end": F.coalesce(F.col("end_date").cast("timestamp_ntz"), _midnight_or_null(hi)),
+    })
 
-def view_windows(views: DataFrame, landed: DataFrame) -> DataFrame:
-    """``(view_id, window_start, window_end)``: given days at midnight, else data bounds.
 
-    The earliest and latest creation times enter as scalar subqueries, so
-    the landed table is aggregated once for all views.
-    """
-    lo = landed.agg(F.min("created_at")).scalar()
-    hi = landed.agg(F.max("created_at")).scalar()
-    return views.select(
-        "view_id",
-        F.coalesce(F.col("start_date").cast("timestamp_ntz"), day_start(lo)).alias("window_start"),
-        F.coalesce(F.col("end_date").cast("timestamp_ntz"), day_start(hi)).alias("window_end"),
-    )
+def _midnight_or_null(moment: dt.datetime | None) -> Column:
+    return F.lit(None).cast("timestamp_ntz") if moment is None else midnight(moment)
+
+
+def view_windows(views: DataFrame, landed: DataFrame) -> DataFrame:
+    """``(view_id, window_start, window_end)``: given days at midnight, else data bounds."""
+    return _windows(views, landed).select("view_id", "window_start", "window_end")
 
 
 def _view_keys(views: DataFrame) -> DataFrame:
-    """One row per view and accepted facet key, with the view's wildcard mask."""
-    out = views.select("view_id", *FACET_LISTS.values())
+    """One row per view and accepted facet key, with the view's window and wildcard mask."""
+    out = views.select("view_id", "window_start", "window_end", *FACET_LISTS.values())
     mask = F.lit(0)
     for bit, (facet, lst) in enumerate(FACET_LISTS.items()):
         wildcard = F.col(lst).isNull() | (F.size(F.col(lst)) == 0)
@@ -55,12 +60,7 @@ def _view_keys(views: DataFrame) -> DataFrame:
     out = out.withColumn("_mask", mask)
     for facet in FACET_LISTS:
         out = out.withColumn(f"_k_{facet}", F.explode(F.col(f"_k_{facet}")))
-    return out.select("view_id", "_mask", *[f"_k_{f}" for f in FACET_LISTS])
-
-
-def _bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking that it holds at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
+    return out.drop(*FACET_LISTS.values())
 
 
 def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -68,27 +68,20 @@ def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None
 
     A row matches a view when its creation time lies inside the view's
     window (both ends inclusive, null never passing) and each tested facet
-    equals one of the chosen values exactly.
+    equals one of the chosen values exactly. Whether the keys are broadcast is
+    left to the planner, which knows their size.
     """
     columns = [c for c in landed.columns if c != CREATED_MONTH] if columns is None else columns
-    view_keys = _view_keys(views)
-    # At most eight wildcard masks exist; only those in use are probed.
-    masks = sorted(r["_mask"] for r in view_keys.select("_mask").distinct().collect())
-    keys = view_keys.join(view_windows(views, landed), "view_id")
-    if CREATED_MONTH in landed.columns:
-        # Rows of a stored landed table: only months inside some view's window
-        # can match, so the union of the windows prunes month folders.
-        span = keys.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()
-        if span["lo"] is not None and span["hi"] is not None:
-            first = F.lit(span["lo"].date().replace(day=1).isoformat()).cast("date")
-            final = F.lit(span["hi"].date().replace(day=1).isoformat()).cast("date")
-            landed = landed.filter(F.col(CREATED_MONTH).between(first, final))
-    if not masks:
-        # No saved view: an empty result with the same columns.
-        return landed.select(F.lit(None).cast("bigint").alias("view_id"), *columns).filter(F.lit(False))
-    keys = _bounded_broadcast(keys, BROADCAST_KEY_LIMIT)
+    keys = _view_keys(_windows(views, landed))
+    # At most eight wildcard masks exist; only those in use are probed. The
+    # span of all windows prunes the month folders of a stored landed table.
+    masks, first, last = keys.agg(F.collect_set("_mask"), F.min("window_start"), F.max("window_end")).first()
+    if CREATED_MONTH in landed.columns and first is not None and last is not None:
+        months = (F.lit(day.date().replace(day=1).isoformat()).cast("date") for day in (first, last))
+        landed = landed.filter(F.col(CREATED_MONTH).between(*months))
     needed = list(dict.fromkeys([*columns, "created_at", *FACET_LISTS]))
-    probes = landed.select(*needed).withColumn("_mask", F.explode(F.array(*[F.lit(m) for m in masks])))
+    probes = landed.select(*needed).withColumn(
+        "_mask", F.explode(F.array(*[F.lit(m) for m in sorted(masks)]).cast("array<int>")))
     for bit, facet in enumerate(FACET_LISTS):
         probes = probes.withColumn(
             f"_p_{facet}",
@@ -132,3 +125,33 @@ def view_referrer_counts(views: DataFrame, matches: DataFrame, apply_count_filte
 def view_count_values(views: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct referral counts each view offers before its count filter."""
     return view_referrer_counts(views, matches, apply_count_filter=False).select("view_id", COUNT).distinct()
+
+
+def view_overlap(views: DataFrame, landed: DataFrame) -> DataFrame:
+    """Pairs of views that choose the same facet values, and whether they select the same rows.
+
+    Such views differ in their windows only. They select the same rows exactly
+    if each selects as many as a third view over the days that both share.
+    """
+    chosen = F.to_json(F.array(*(
+        F.sort_array(F.array_distinct(F.coalesce(F.col(c), F.array().cast("array<string>")))) for c in FACET_LISTS.values())))
+    dated = _windows(views, landed).select(
+        "view_id", *FACET_LISTS.values(), F.col("window_start").cast("date").alias("start_date"),
+        F.col("window_end").cast("date").alias("end_date"), chosen.alias("_chosen"))
+    a, b = dated.alias("a"), dated.alias("b")
+    pairs = a.join(b, (F.col("a._chosen") == F.col("b._chosen")) & (F.col("a.view_id") < F.col("b.view_id")))
+    both = F.struct(F.col("a.view_id").alias("view_a"), F.col("b.view_id").alias("view_b"))
+    long_ago = F.lit("0001-01-01").cast("date")
+    variants = F.array(*(F.struct(start.alias("start_date"), end.alias("end_date")) for start, end in (
+        (F.col("a.start_date"), F.col("a.end_date")),
+        (F.col("b.start_date"), F.col("b.end_date")),
+        (F.greatest("a.start_date", "b.start_date"), F.least("a.end_date", "b.end_date")))))
+    asked = pairs.select(both.alias("pair"), *(F.col(f"a.{c}") for c in FACET_LISTS.values()),
+                         F.posexplode(variants).alias("variant", "days"))
+    # Views without any dated row to bound them select nothing, on any day.
+    asked = asked.select(
+        F.struct("pair", "variant").alias("view_id"), *FACET_LISTS.values(),
+        F.coalesce("days.start_date", long_ago).alias("start_date"), F.coalesce("days.end_date", long_ago).alias("end_date"))
+    counts = view_row_counts(asked, view_matches(asked, landed, []))
+    return counts.groupBy(F.col("view_id.pair").alias("pair")).agg(
+        (F.min("n_rows") == F.max("n_rows")).alias("same_rows")).select("pair.view_a", "pair.view_b", "same_rows")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from referlens.operators import filters, quality, ranking
-from referlens.schema import LANDED_COLUMNS, ReferralFilter, export_header
+from referlens.schema import CREATED_MONTH, LANDED_COLUMNS, ReferralFilter, export_header
 from referlens.sources import exports, workbook_files
 
 EXPORT_HEADERS = {c: export_header(c) for c in LANDED_COLUMNS}
@@ -49,10 +49,10 @@ def refresh(spark: SparkSession, raw: DataFrame, out_dir: str, view: ReferralFil
     for name, df in outputs.items():
         df.write.parquet(f"{root}/{name}")
 
-    detail = filters.filter_referrals(landed, view).select(*LANDED_COLUMNS)
+    detail = filters.filter_referrals(landed, view).drop(CREATED_MONTH)
     detail.write.parquet(f"{root}/detail")
     detail = spark.read.parquet(f"{root}/detail")
-    workbook_files.write_workbooks(detail.select(*LANDED_COLUMNS), f"{root}/export", headers=EXPORT_HEADERS)
+    workbook_files.write_workbooks(detail, f"{root}/export", headers=EXPORT_HEADERS)
 
     counts = ranking.referrer_counts(detail)
     counts.write.parquet(f"{root}/counts")
@@ -66,6 +66,9 @@ def refresh(spark: SparkSession, raw: DataFrame, out_dir: str, view: ReferralFil
     landed_rows = landed.select(*LANDED_COLUMNS)
     summary = landed_rows.agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit("landed").alias("output"), "n_rows", F.lit(landed_location).cast("string").alias("location"))
+    exported = detail.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit("export").alias("output"), "n_rows", F.lit(f"{root}/export").alias("location"))
+    summary = summary.unionByName(exported)
     for name, location in tables.items():
         part = spark.read.parquet(location).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("output"), "n_rows", F.lit(location).alias("location"))

@@ -7,11 +7,12 @@ to the Spark jobs and compare the results as bags of rows.
 
 from __future__ import annotations
 
-from referlens.functions.cleaning import DATE_TEXT_PATTERN
-from referlens.schema import MISSING_TOKENS
+from referlens.schema import SOURCE_HEADERS
 
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-_P = DATE_TEXT_PATTERN
+# Stated here on their own, so that an error in the jobs' rules shows.
+_TOKENS = """'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null',
+  'NaN', '-NaN', 'nan', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"""
+_P = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
 
 def _nt(x: str) -> str:
@@ -198,7 +199,7 @@ _DECODED = f"""{_nt(f'''(CASE
     ELSE value END)''')}"""
 
 _REQUIRED_HEADERS = ", ".join(
-    f"('{src}', '{canon}')" for canon, src in __import__("referlens.schema", fromlist=["x"]).SOURCE_HEADERS.items()
+    f"('{src}', '{canon}')" for canon, src in SOURCE_HEADERS.items()
 )
 
 _WORKBOOK_CTES = f"""WITH
@@ -317,3 +318,42 @@ FROM landed JOIN marks USING (source_file)
 WHERE created_at IS NOT NULL
   AND (watermark IS NULL OR CAST(CAST(created_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) > watermark)
 GROUP BY 1"""
+
+# -- history ---------------------------------------------------------------
+
+REFERRAL_HISTORY_SQL = f"""{_BASE},
+shown AS (SELECT DISTINCT referral_id, source_file, exported_at, subscription_status, install_valid, site_state,
+    installed_at FROM landed),
+steps AS (SELECT *, row(subscription_status, install_valid, site_state, installed_at) AS state,
+    lag(row(subscription_status, install_valid, site_state, installed_at)) OVER w AS earlier, row_number() OVER w AS nth
+  FROM shown WINDOW w AS (PARTITION BY referral_id ORDER BY exported_at, source_file))
+SELECT referral_id, row_number() OVER v AS version, exported_at AS valid_from, lead(exported_at) OVER v AS valid_to,
+  subscription_status, install_valid, site_state, installed_at
+FROM steps WHERE nth = 1 OR state IS DISTINCT FROM earlier
+WINDOW v AS (PARTITION BY referral_id ORDER BY exported_at, source_file)"""
+WHO_REFERRED_WHOM_SQL = f"""{_BASE},
+claims AS (SELECT phone, referrer_name, count(DISTINCT referral_id) AS n_referrals, min(created_at) AS first_created_at
+  FROM landed WHERE phone IS NOT NULL AND referrer_name IS NOT NULL GROUP BY ALL)
+SELECT *, coalesce(first_created_at = min(first_created_at) OVER (PARTITION BY phone), false) AS referred_first FROM claims"""
+REFERRER_SPELLINGS_SQL = f"""{_BASE},
+names AS (SELECT referrer_name, count(*) AS referral_count,
+    trim(regexp_replace(lower(nfc_normalize(referrer_name)), '\\s+', ' ', 'g')) AS spelling
+  FROM landed WHERE referrer_name IS NOT NULL GROUP BY referrer_name)
+SELECT referrer_name,
+  first_value(referrer_name) OVER (PARTITION BY spelling ORDER BY referral_count DESC, referrer_name) AS main_name,
+  referral_count, CAST(sum(referral_count) OVER (PARTITION BY spelling) AS BIGINT) AS merged_count FROM names"""
+RANK_CHANGES_SQL = f"""WITH placed AS (
+  SELECT month, referrer_name, row_number() OVER (PARTITION BY month ORDER BY referral_count DESC, referrer_name) AS position
+  FROM ({MONTHLY_COUNTS_SQL}))
+SELECT p.month, p.referrer_name, p.position, q.position AS previous_position, q.position - p.position AS position_change
+FROM placed p LEFT JOIN placed q ON q.referrer_name = p.referrer_name AND q.month = p.month - INTERVAL 1 MONTH"""
+VIEW_OVERLAP_SQL = f"""{_VIEW_CTES},
+chosen AS (SELECT view_id, [coalesce(list_sort(list_distinct(list_transform(x, lambda e: coalesce('v' || e, 'none')))), [])
+    FOR x IN [status_in, valid_in, site_in]] AS choices FROM saved_filters),
+picked AS (SELECT DISTINCT view_id, referral_id, source_file FROM matches)
+SELECT a.view_id AS view_a, b.view_id AS view_b,
+  NOT EXISTS ((SELECT referral_id, source_file FROM picked WHERE view_id = a.view_id
+      EXCEPT SELECT referral_id, source_file FROM picked WHERE view_id = b.view_id)
+    UNION ALL (SELECT referral_id, source_file FROM picked WHERE view_id = b.view_id
+      EXCEPT SELECT referral_id, source_file FROM picked WHERE view_id = a.view_id)) AS same_rows
+FROM chosen a JOIN chosen b ON a.choices = b.choices AND a.view_id < b.view_id"""

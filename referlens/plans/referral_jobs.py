@@ -11,13 +11,15 @@ surveyed, ranked among referrers with 2, 3 or 5 referrals.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from referlens.operators import filters, latest, quality, ranking, views
-from referlens.schema import CREATED_MONTH, LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
-from referlens.session import derived_table, run_dir, spread_narrow_scan
+from referlens.operators import filters, history, latest, quality, ranking, views
+from referlens.schema import CREATED_MONTH, FACETS, LANDED_COLUMNS, LANDED_SCHEMA, ReferralFilter, export_header
+from referlens.session import derived_table, run_dir, ship_package, spread_scan
 from referlens.sources import exports, workbook_cells, workbook_files
 
 STANDARD_VIEW = ReferralFilter(
@@ -38,35 +40,36 @@ def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_exports(spark, table_path(tables_dir, "referral_rows"))
 
 
-def landed_rows(spark: SparkSession, tables_dir: str, reused: bool = False, prunable: bool = False) -> DataFrame:
-    """Typed rows of every accepted export file.
-
-    The raw sheets are landed once per state of the input files into a
-    Parquet table in the shared folder, laid out in one folder per creation
-    month (rows sorted by creation time inside each file); every job then scans that
-    table, so filters and column pruning reach typed columns. With
-    ``prunable`` the month column is kept, so date windows prune folders;
-    callers then select the landed columns for their output. ``reused`` is
-    kept for callers that read the rows several times.
-    """
-    source = table_path(tables_dir, "referral_rows")
-
+def _landed(spark: SparkSession, tables_dir: str, store: bool) -> DataFrame:
     def build() -> DataFrame:
         # REBALANCE shuffles by month and lets adaptive execution split a
         # large month into advisory-size tasks and merge small ones, so the
         # files per month stay few and bounded without a sampling pass.
         landed = exports.land(raw_exports(spark, tables_dir))
         month = F.trunc(F.col("created_at").cast("date"), "month")
-        return landed.withColumn(CREATED_MONTH, month).hint("rebalance", CREATED_MONTH).sortWithinPartitions(
-            "created_at")
+        landed = landed.withColumn(CREATED_MONTH, month)
+        return landed.hint("rebalance", CREATED_MONTH).sortWithinPartitions(
+            CREATED_MONTH, "created_at") if store else landed
+
+    return derived_table(spark, "landed", table_path(tables_dir, "referral_rows"), build,
+                         partition_by=[CREATED_MONTH], build_missing=store)
 
-    stored = derived_table(spark, "landed", source, build, partition_by=[CREATED_MONTH])
-    return stored.select(*LANDED_COLUMNS, CREATED_MONTH) if prunable else stored.select(*LANDED_COLUMNS)
+
+def landed_rows(spark: SparkSession, tables_dir: str, prunable: bool = False) -> DataFrame:
+    """Typed rows of every accepted export file, with all columns that the exports have.
+
+    Reads the table that :func:`land_referrals` stored for the present export
+    files. Where there is none, the raw sheets are landed within the query,
+    which then reads only the columns it needs. With ``prunable`` the month
+    column of the stored table is kept, so date windows prune folders.
+    """
+    rows = _landed(spark, tables_dir, store=False)
+    return rows if prunable else rows.drop(CREATED_MONTH)
 
 
 def filtered_rows(spark: SparkSession, tables_dir: str, view: ReferralFilter = STANDARD_VIEW) -> DataFrame:
     rows = filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), view)
-    return rows.select(*LANDED_COLUMNS)
+    return rows.drop(CREATED_MONTH)
 
 
 def standard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +79,16 @@ def standard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- landing ---------------------------------------------------------------
 
 def land_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_rows(spark, tables_dir)
+    """Lands the export files and returns the landed table.
+
+    The table is written in one folder per creation month, its rows in order
+    of creation, and the rejected files are listed beside it with their
+    bad-cell counts. Both are kept for later jobs and applications and written
+    anew only when the export files have changed.
+    """
+    derived_table(spark, "rejected-exports", table_path(tables_dir, "referral_rows"),
+                  lambda: check_dates_by_file(spark, tables_dir).filter("rejected"))
+    return _landed(spark, tables_dir, store=True).drop(CREATED_MONTH)
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,19 +136,19 @@ def resolve_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def referral_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row inside the default window, no facet test."""
     rows = filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), ReferralFilter())
-    return rows.select(*LANDED_COLUMNS)
+    return rows.drop(CREATED_MONTH)
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = STANDARD_VIEW
     rows = filters.filter_date_range(landed_rows(spark, tables_dir, prunable=True), v.start, v.end)
-    return rows.select(*LANDED_COLUMNS)
+    return rows.drop(CREATED_MONTH)
 
 
 def filter_date_range_whole_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = STANDARD_VIEW
     rows = filters.filter_date_range(landed_rows(spark, tables_dir, prunable=True), v.start, v.end, whole_end_day=True)
-    return rows.select(*LANDED_COLUMNS)
+    return rows.drop(CREATED_MONTH)
 
 
 def filter_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +202,8 @@ def referrer_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_state_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = latest.latest_rows(landed_rows(spark, tables_dir))
+    needed = ["referral_id", "source_file", "exported_at", "created_at", "referrer_name", *FACETS]
+    current = latest.latest_rows(landed_rows(spark, tables_dir).select(*needed))
     return ranking.leaderboard(ranking.referrer_counts(filters.filter_referrals(current, STANDARD_VIEW)))
 
 
@@ -199,7 +212,24 @@ def monthly_referrer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_top_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.monthly_top_referrers(ranking.monthly_referrer_counts(landed_rows(spark, tables_dir, reused=True)))
+    return ranking.monthly_top_referrers(ranking.monthly_referrer_counts(landed_rows(spark, tables_dir)))
+
+
+def referrer_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.referrer_rank_changes(ranking.monthly_referrer_counts(landed_rows(spark, tables_dir)))
+
+
+def referral_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.referral_history(landed_rows(spark, tables_dir))
+
+
+def who_referred_whom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.who_referred_whom(landed_rows(spark, tables_dir))
+
+
+def merge_referrer_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
+    return history.merge_referrer_spellings(landed_rows(spark, tables_dir))
 
 
 def approx_distinct_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +247,7 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- uploaded workbooks ----------------------------------------------------
 
 def workbook_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(spark.read.parquet(table_path(tables_dir, "workbook_cells")))
+    return spread_scan(spark.read.parquet(table_path(tables_dir, "workbook_cells")))
 
 
 def decode_cells(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
@@ -249,6 +279,29 @@ def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook_cells.ingest_cells(decode_cells(spark, tables_dir, reused=True))
 
 
+def ingest_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Lands every workbook file under ``folder`` and returns the landed rows.
+
+    Each file is parsed once. Under ``out_dir`` (a new folder) stand the
+    decoded ``cells``, the ``rejected`` workbooks with their reasons and the
+    landed ``rows``. Workbooks are named by their path below ``folder``.
+    """
+    cells = workbook_files.read_workbook_cells(spark, folder)
+    below = F.regexp_replace("workbook", "^.*?" + re.escape(mounted_or_uri(folder)) + "/+", "")
+    decoded = workbook_cells.decode_cells(cells.withColumn("workbook", below))
+    decoded.write.parquet(f"{out_dir}/cells")
+    decoded = spark.read.schema(decoded.schema).parquet(f"{out_dir}/cells")
+    workbook_cells.reject_workbooks(decoded).write.parquet(f"{out_dir}/rejected")
+    rows = workbook_cells.ingest_cells(decoded)
+    rows.write.parquet(f"{out_dir}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/rows")
+
+
+def mounted_or_uri(folder: str) -> str:
+    """``folder`` without the scheme that a listing may spell in another way."""
+    return re.sub(r"^[a-z0-9]+:/*", "/", folder).rstrip("/")
+
+
 # -- saved views -----------------------------------------------------------
 
 def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +309,7 @@ def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.view_windows(saved_views(spark, tables_dir), landed_rows(spark, tables_dir, reused=True))
+    return views.view_windows(saved_views(spark, tables_dir), landed_rows(spark, tables_dir))
 
 
 def _view_matches(spark: SparkSession, tables_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -264,6 +317,10 @@ def _view_matches(spark: SparkSession, tables_dir: str, columns: list[str]) -> t
     return saved, views.view_matches(saved, landed_rows(spark, tables_dir, prunable=True), columns)
 
 
+def view_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.view_overlap(saved_views(spark, tables_dir), landed_rows(spark, tables_dir, prunable=True))
+
+
 def view_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved, matches = _view_matches(spark, tables_dir, [])
     return views.view_row_counts(saved, matches)
@@ -289,33 +346,35 @@ def view_count_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_HEADERS = {c: export_header(c) for c in LANDED_COLUMNS}
 
 
-def read_exported(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed rows read back from workbooks written by an export job.
+def read_exported(spark: SparkSession, folder: str, schema: T.StructType = LANDED_SCHEMA) -> DataFrame:
+    """Landed rows with the columns of ``schema``, read back from workbooks written by an export job.
 
     The archives are parsed once; the parsed cells are stored in the shared
     folder and every later step scans them.
     """
     cells = derived_table(spark, "exported-cells", folder, lambda: workbook_files.read_workbook_cells(spark, folder))
-    return workbook_files.read_workbook_rows(cells, LANDED_SCHEMA, EXPORT_HEADERS).select(*LANDED_COLUMNS)
+    return workbook_files.read_workbook_rows(cells, schema, EXPORT_HEADERS).select(*schema.fieldNames())
 
 
 def export_rows(rows: DataFrame, folder: str) -> None:
     """Writes landed rows as workbooks with the spreadsheet's source headers."""
-    workbook_files.write_workbooks(rows.select(*LANDED_COLUMNS), folder, headers=EXPORT_HEADERS)
+    workbook_files.write_workbooks(rows, folder, headers=EXPORT_HEADERS)
 
 
 def export_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the standard view's rows, then returns them as read back from the files."""
     folder = run_dir(spark, "export-referrals")
-    export_rows(filtered_rows(spark, tables_dir), folder)
-    return read_exported(spark, folder)
+    rows = filtered_rows(spark, tables_dir)
+    export_rows(rows, folder)
+    return read_exported(spark, folder, rows.schema)
 
 
 def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the whole landed table, then returns it as read back from the files."""
     folder = run_dir(spark, "export-landed")
-    export_rows(landed_rows(spark, tables_dir), folder)
-    return read_exported(spark, folder)
+    rows = landed_rows(spark, tables_dir)
+    export_rows(rows, folder)
+    return read_exported(spark, folder, rows.schema)
 
 
 def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,6 +389,7 @@ def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (
         matches.withColumn("_marker", F.lit(False))
         .unionByName(markers.withColumn("_marker", F.lit(True)))
+        .hint("rebalance", "view_id")  # few files per view; a large view is still split
         .sortWithinPartitions("view_id")
     )
     workbook_files.write_workbooks(
@@ -343,6 +403,20 @@ def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         "view_id", F.coalesce(F.col("exported_rows"), F.lit(0)).cast("bigint").alias("exported_rows"))
 
 
+def export_round_trip_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the landed table and compares, per workbook, rows written with rows found in the file."""
+    base = run_dir(spark, "export-audit")
+    workbook_files.write_workbooks(
+        landed_rows(spark, tables_dir), f"{base}/workbooks", headers=EXPORT_HEADERS, report=f"{base}/written.json")
+    written = spark.read.schema("workbook string, rows_written bigint").json(f"{base}/written.json")
+    cells = workbook_files.read_workbook_cells(spark, f"{base}/workbooks")
+    found = cells.filter("row_num >= 2 and value is not null").groupBy("workbook").agg(
+        F.count_distinct("row_num").alias("rows_read"))
+    found = found.select(F.substring_index("workbook", "/", -1).alias("workbook"), "rows_read")
+    return written.join(found, "workbook", "full").select(
+        "workbook", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_written", "rows_read")))
+
+
 def referral_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refreshes every dashboard output for the standard view; one summary row per output."""
     from referlens.plans import dashboard
@@ -373,7 +447,7 @@ def detail_for(
     spec = ReferralFilter(
         start=start, end=end, status_in=_tuple(status_in), valid_in=_tuple(valid_in),
         site_in=_tuple(site_in), whole_end_day=whole_end_day)
-    return filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), spec).select(*LANDED_COLUMNS)
+    return filters.filter_referrals(landed_rows(spark, tables_dir, prunable=True), spec).drop(CREATED_MONTH)
 
 
 def ranking_for(spark: SparkSession, tables_dir: str, view: ReferralFilter) -> tuple[DataFrame, DataFrame]:

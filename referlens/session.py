@@ -88,65 +88,71 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def spread_narrow_scan(df):
-    """Round-robin a scan over the cluster when it yields too few splits.
-
-    A small or unsplittable input (say one Parquet row group) gives one scan
-    task, and every per-row expression after it then runs on one core. When
-    the scan has fewer than half as many partitions as the cluster has task
-    slots, the rows are spread evenly first; large inputs already split
-    into many tasks and pass through untouched. Filters and column pruning
-    still reach the scan through the round-robin exchange.
+def spread_scan(df):
+    """Deals scanned rows out to ``spark.referlens.scan.tasks`` tasks, where the caller sets that.
+
+    For inputs that Spark cannot split (one Parquet row group, say) and that
+    are expensive per row. Unset, the scan's own splits are kept.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
+    tasks = df.sparkSession.conf.get("spark.referlens.scan.tasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path``: names, sizes and modification times."""
+    """Identity of the files under ``path``: their names, total size and the folder's time."""
     import hashlib
 
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+    size, time = fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    names = sorted(reader.load(path).inputFiles())
+    return hashlib.sha256("\n".join([path, str(size), str(time), *names]).encode()).hexdigest()[:24]
+
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-_DERIVED: dict[tuple[str, str, str], str] = {}
 
+def publish(df, path: str, partition_by: list[str] | None = None) -> None:
+    """Writes ``df`` as Parquet and makes it visible under ``path`` in one step.
 
-def _exists(spark: SparkSession, path: str) -> bool:
+    The files are written to a hidden folder beside ``path``, which is renamed
+    when the write has succeeded. A stopped write leaves nothing that a reader
+    or a file stream would pick up. If ``path`` exists by then, it is kept.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    # Spark overlooks names with a leading underscore, unless they hold "=".
+    hidden = f"{parent}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*(partition_by or [])).parquet(hidden)
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    source, target = jvm.org.apache.hadoop.fs.Path(hidden), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target) and not fs.rename(source, target):
+        raise OSError(f"cannot publish {path}")
+
+
+def derived_path(spark: SparkSession, purpose: str, source_path: str) -> str:
+    """Where the table derived from the present files at ``source_path`` belongs."""
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{input_signature(spark, source_path)}"
 
 
 def derived_table(spark: SparkSession, purpose: str, source_path: str, build,
-                  partition_by: list[str] | None = None):
-    """A table derived from the files at ``source_path``, built once per input state.
-
-    ``build()`` returns the DataFrame to store. It is written as Parquet under
-    the shared folder the first time, and later calls in the same application
-    read the stored table while the input files are unchanged (same names,
-    sizes and modification times); a changed input builds a new table.
-    ``partition_by`` lays the table out in one folder per value.
+                  partition_by: list[str] | None = None, build_missing: bool = True):
+    """A table derived from the files at ``source_path``, stored once per state of these files.
+
+    ``build()`` returns the DataFrame to store. It is kept in the shared
+    folder, where later applications find it as well; changed input files lead
+    to a new table. With ``build_missing`` false nothing is written: without a
+    stored table the result is ``build()`` itself.
     """
-    key = (spark.sparkContext.applicationId, purpose, input_signature(spark, source_path))
-    path = _DERIVED.get(key)
-    if path is not None and not _exists(spark, f"{path}/_SUCCESS"):
-        path = None
-    if path is None:
-        path = run_dir(spark, purpose)
-        writer = build().write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        _DERIVED[key] = path
-    return spark.read.parquet(path)
+    path = derived_path(spark, purpose, source_path)
+    built = build()
+    if not exists(spark, path):
+        if not build_missing:
+            return built
+        publish(built, path, partition_by)
+    return spark.read.schema(built.schema).parquet(path)

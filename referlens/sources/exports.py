@@ -15,15 +15,21 @@ from pyspark.sql import types as T
 
 from referlens.functions.cleaning import blank_to_null, date_is_malformed, number_text, parse_date_text
 from referlens.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, LANDED_COLUMNS
-from referlens.session import spread_narrow_scan
+from referlens.session import spread_scan
 
 _CREATED = EXPORT_COLUMNS["created_at"]
 _INSTALLED = EXPORT_COLUMNS["installed_at"]
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Exported sheet rows under ``path`` (Parquet), read with the declared schema."""
-    return spread_narrow_scan(spark.read.schema(EXPORT_SCHEMA).parquet(path))
+    """Exported sheet rows under ``path`` (Parquet).
+
+    The known columns are read with their declared types; any other column
+    that the files hold comes after them.
+    """
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    extra = [f for f in found.fields if f.name not in EXPORT_SCHEMA.fieldNames()]
+    return spread_scan(spark.read.schema(T.StructType([*EXPORT_SCHEMA.fields, *extra])).parquet(path))
 
 
 def _canonical_exprs(raw: DataFrame) -> list[Column]:

@@ -1,7 +1,7 @@
 """Landing of uploaded workbooks from their stored cells.
 
 A workbook arrives as one row per stored cell (see ``CELL_SCHEMA``), either
-from a cell table or from :mod:`referlens.sources.xlsx_files`. Only the
+from a cell table or from :mod:`referlens.sources.workbook_files`. Only the
 first sheet in workbook order is read; row 1 holds the headers. A workbook
 lacking one of the required headers, or holding a malformed date in a data
 row, is rejected whole.

@@ -13,9 +13,12 @@ cell pipeline then decodes, heads and types like any uploaded workbook.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+import zipfile
 from collections.abc import Iterator
+from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +29,12 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from referlens.functions.cells import decoded_cell_text, serial_to_timestamp
 from referlens.functions.cleaning import parse_date_text
 from referlens.schema import CELL_SCHEMA, SHEET_DATA_ROW_LIMIT
-from referlens.session import ship_package
+from referlens.session import mounted_path, ship_package
 from referlens.sources import xlsx_format as fmt
 from referlens.sources.workbook_cells import first_sheet_cells, workbook_headers
 
 FORMAT = "referlens_workbook"
+EMPTY_WORKBOOK = "part-empty.xlsx"
 
 _MICROS_PER_DAY = 86_400_000_000
 _UNIX_EPOCH_SERIAL = 25_569  # days from 1899-12-30 to 1970-01-01
@@ -39,7 +43,9 @@ _UNIX_EPOCH_SERIAL = 25_569  # days from 1899-12-30 to 1970-01-01
 def _fs(path: str):
     from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    if "://" in path and not path.startswith("file:"):
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), mounted_path(path)
 
 
 class _Commit(WriterCommitMessage):
@@ -69,6 +75,7 @@ class _Writer(DataSourceArrowWriter):
         self.sheet_name = options.get("sheet_name", "Sheet1")
         self.group_col = options.get("group_col")
         self.marker_col = options.get("marker_col")
+        self.report = options.get("report")
         headers = json.loads(options.get("headers", "{}"))
         skip = {self.group_col, self.marker_col}
         self.fields = [f for f in schema.fields if f.name not in skip]
@@ -198,11 +205,18 @@ class _Writer(DataSourceArrowWriter):
         for group, n in total.items():
             if n == 0:
                 self._header_only(fs, f"{root}/{group}".rstrip("/"))
+        if self.report:
+            written = [(final, n) for m in messages if m is not None for _, final, n in m.files]
+            written += [(f"{group}/{EMPTY_WORKBOOK}".lstrip("/"), 0) for group, n in total.items() if n == 0]
+            report_fs, report = _fs(self.report)
+            report_fs.create_dir(report.rsplit("/", 1)[0], recursive=True)
+            with report_fs.open_output_stream(report) as out:
+                out.write("".join(json.dumps({"workbook": w, "rows_written": n}) + "\n" for w, n in written).encode())
         self._drop_staging(fs, staging)
 
     def _header_only(self, fs, folder: str) -> None:
         fs.create_dir(folder, recursive=True)
-        with fs.open_output_stream(f"{folder}/part-empty.xlsx") as out:
+        with fs.open_output_stream(f"{folder}/{EMPTY_WORKBOOK}") as out:
             fmt.SheetWriter(out, self.sheet_name, self.headers).close()
 
     def abort(self, messages: list[_Commit | None]) -> None:
@@ -246,12 +260,14 @@ def register(spark: SparkSession) -> None:
 def write_workbooks(
     df: DataFrame, path: str, headers: dict[str, str] | None = None,
     max_rows: int = SHEET_DATA_ROW_LIMIT, group_col: str | None = None,
-    marker_col: str | None = None, sheet_name: str = "Sheet1", order_by: list[str] | None = None,
+    marker_col: str | None = None, sheet_name: str = "Sheet1", order_by: list[str] | None = None, report: str | None = None,
 ) -> None:
     """Writes ``df`` as workbooks under ``path`` (a new folder).
 
     ``order_by`` sorts the rows inside each task before writing, so every
-    workbook lists its rows in that order without a global sort.
+    workbook lists its rows in that order without a global sort. ``report``
+    names a JSON-lines file to be written with each workbook's path below
+    ``path`` and its number of data rows.
     """
     if not 0 < max_rows <= SHEET_DATA_ROW_LIMIT:
         raise ValueError(f"max_rows must lie in 1..{SHEET_DATA_ROW_LIMIT}")
@@ -263,6 +279,8 @@ def write_workbooks(
         .option("path", path).option("max_rows", str(max_rows))
         .option("headers", json.dumps(headers or {})).option("sheet_name", sheet_name)
     )
+    if report:
+        writer = writer.option("report", report)
     if group_col:
         writer = writer.option("group_col", group_col)
     if marker_col:
@@ -310,17 +328,33 @@ def cells_of_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for p, data in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
-                    rows = [(p, *cell) for cell in fmt.read_cells(data)]
-                except Exception as exc:
+                    cells = ((p, *cell) for cell in _with_blank_first_sheet(fmt.read_cells(data)))
+                    while rows := list(itertools.islice(cells, CELLS_PER_BATCH)):
+                        cols = list(zip(*rows))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(cols[i], type=_ARROW_CELL_TYPES[i]) for i in range(len(names))], names=names)
+                except (KeyError, ValueError, IndexError, ET.ParseError, zipfile.BadZipFile) as exc:
                     raise ValueError(f"cannot read workbook {p}: {exc}") from exc
-                if rows:
-                    cols = list(zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(cols[i], type=_ARROW_CELL_TYPES[i]) for i in range(len(names))], names=names)
 
     return files.mapInArrow(decode, CELL_SCHEMA)
 
 
+def _with_blank_first_sheet(cells: Iterator[tuple]) -> Iterator[tuple]:
+    """The cells, after one empty cell if the first sheet has none.
+
+    A blank sheet then still counts as the workbook's first sheet: one without headers.
+    """
+    first = next(cells, None)
+    if first is None or first[1] > 0:
+        yield (first[0] if first else False, 0, None, 1, 1, "n", None, None, False)
+    if first is not None:
+        yield first
+        yield from cells
+
+
+# Parsed cells that a task holds at once.
+CELLS_PER_BATCH = 50_000
+
 _ARROW_CELL_TYPES = [
     pa.string(), pa.bool_(), pa.int32(), pa.string(), pa.int32(), pa.int32(),
     pa.string(), pa.string(), pa.string(), pa.bool_(),
@@ -392,7 +426,8 @@ def read_workbooks(
     cells = read_workbook_cells(spark, path)
     if schema is None:
         text = decoded_cell_text(F.col("cell_type"), F.col("value"), F.col("date_style"), F.col("date1904"))
-        decoded = first_sheet_cells(cells).select("workbook", "row_num", "col_num", text.alias("text"))
+        stored = cells.filter(F.col("value").isNotNull())
+        decoded = first_sheet_cells(stored).select("workbook", "row_num", "col_num", text.alias("text"))
         found = (
             workbook_headers(decoded).groupBy("header").agg(F.min("col_num").alias("_pos"))
             .orderBy("_pos", "header").collect()

@@ -6,8 +6,8 @@ batch rules (a file is accepted or rejected on its own content, and always
 arrives whole inside one batch) and appends the result under
 ``batch=<id>``. Spark records the files of each batch in the checkpoint
 before running it and reruns an unfinished batch with the same files after a
-restart; a batch folder that was already committed is kept, a partial one is
-rewritten, so every file lands exactly once.
+restart. A batch folder appears in one step once it is complete and is then
+kept, so every file lands exactly once.
 
 Downstream streams (counts, facet values, date bounds) read the landed
 folder as a file stream of their own, each with its own checkpoint.
@@ -23,35 +23,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from referlens.operators.quality import check_dates_by_file
 from referlens.schema import CELL_SCHEMA, EXPORT_SCHEMA, LANDED_SCHEMA, WORKBOOK_ROW_SCHEMA
+from referlens.session import exists, publish
 from referlens.sources import workbook_cells
 from referlens.sources.exports import land
 
 BATCH_COLUMN = "batch"
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+DECODED_SCHEMA = "workbook string, row_num int, col_num int, text string"
 
 
 def write_batch_once(df: DataFrame, folder: str, batch_id: int, single_file: bool = False) -> None:
-    """Writes one micro-batch's rows to ``folder/batch=<id>`` unless already committed.
+    """Writes one micro-batch's rows to ``folder/batch=<id>`` unless it is there already.
 
-    A batch rerun after a restart carries the same input files, so a
-    committed folder already holds its result; a partial one is replaced.
+    A batch folder appears in one step when it is complete, so a stream that
+    follows ``folder`` never sees part of a batch. A batch rerun after a restart
+    carries the same input files, so an existing folder holds its result.
     """
     target = f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    if _committed(df.sparkSession, target):
+    if exists(df.sparkSession, target):
         return
-    if single_file:
-        df = df.coalesce(1)
-    df.write.mode("overwrite").parquet(target)
+    publish(df.coalesce(1) if single_file else df, target)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Rows of every committed batch folder, without the batch column."""
+    """Rows of every batch folder, without the batch column."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.read.schema(full).parquet(folder).drop(BATCH_COLUMN)
 
@@ -89,11 +85,15 @@ def start_export_landing(
 ) -> StreamingQuery:
     """Lands export files as they arrive; rejected files are listed with bad-cell counts.
 
-    With ``one_file_per_batch`` every landed batch is written as a single
+    With ``one_file_per_batch`` (which needs ``files_per_batch``, since one
+    task writes the file) every landed batch is written as a single
     file, so a downstream stream reading one file per trigger sees the
     exports one at a time, in arrival order.
     """
 
+    if one_file_per_batch and not files_per_batch:
+        raise ValueError("one_file_per_batch needs files_per_batch")
+
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(land(batch), landed_dir, batch_id, single_file=one_file_per_batch)
         write_batch_once(check_dates_by_file(batch).filter("rejected"), rejected_dir, batch_id)
@@ -131,7 +131,10 @@ def start_workbook_landing(
         cells = read_cells(spark, cells_dir, files_per_batch)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = workbook_cells.decode_cells(batch)
+        # Stored first: the files are parsed once however often the cells are read.
+        cells_dir = f"{rejected_dir.rstrip('/')}-cells"
+        write_batch_once(workbook_cells.decode_cells(batch), cells_dir, batch_id)
+        decoded = batch.sparkSession.read.schema(DECODED_SCHEMA).parquet(f"{cells_dir}/{BATCH_COLUMN}={batch_id}")
         write_batch_once(workbook_cells.ingest_cells(decoded), rows_dir, batch_id)
         write_batch_once(workbook_cells.reject_workbooks(decoded), rejected_dir, batch_id)
 

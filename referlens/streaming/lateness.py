@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from referlens.session import exists
 from referlens.streaming.landing import BATCH_COLUMN, run_to_end, landed_stream, write_batch_once
 
 DAYS_SCHEMA = T.StructType([
@@ -39,10 +40,9 @@ MAX_SCHEMA = T.StructType([T.StructField("max_created", T.TimestampNTZType())])
 def _previous(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
     """Rows of the newest committed batch folder before ``batch_id``, if any."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(folder)
-    except Exception:  # no batch written yet
+    if not exists(spark, folder):  # no batch written yet
         return None
+    log = spark.read.schema(full).parquet(folder)
     last = log.filter(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None:
         return None
@@ -71,7 +71,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, closed_dir: s
     marks = exports.select("source_file", (seen - lateness).alias("_watermark"))
     kept = (
         rows.filter(F.col("created_at").isNotNull())
-        .join(F.broadcast(marks), "source_file")
+        .join(marks, "source_file")
         .filter(F.col("_watermark").isNull() | (_next_midnight(F.col("created_at")) > F.col("_watermark")))
     )
     fresh = kept.groupBy(F.col("created_at").cast("date").alias("created_date")).agg(

@@ -50,6 +50,11 @@ CASES = {
     "view_count_values": sql.VIEW_COUNT_VALUES_SQL,
     "export_referrals": sql.FILTERED_ROWS_SQL,
     "view_exports": sql.VIEW_EXPORT_COUNTS_SQL,
+    "referrer_rank_changes": sql.RANK_CHANGES_SQL,
+    "referral_history": sql.REFERRAL_HISTORY_SQL,
+    "who_referred_whom": sql.WHO_REFERRED_WHOM_SQL,
+    "merge_referrer_spellings": sql.REFERRER_SPELLINGS_SQL,
+    "view_overlap": sql.VIEW_OVERLAP_SQL,
 }
 
 
