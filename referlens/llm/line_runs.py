@@ -129,7 +129,10 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
     docs = docs.select(*columns, F.xxhash64("doc_id", "text").alias("text_key"))
     runs = stored(_text_runs(docs, min_words), "line-runs")
     place = F.struct("doc_id", "text_key", "start")
-    shared = runs.groupBy("name").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below deals out both sides anew and a name that
+    # very many documents share can be split over several tasks.
+    shared = stored(
+        runs.groupBy("name").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1"), "shared-runs")
     copies = runs.join(shared, "name").where(place > F.col("original"))
     cuts = copies.groupBy("text_key").agg(F.collect_set(F.struct("start", "size")).alias("cuts"))
     marked = docs.join(cuts, "text_key", "left")
