@@ -85,19 +85,21 @@ def plan_mix(sizes: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[
     quotas = stored(given.select(_path(levels).alias("path"), whole.cast("int").alias("epochs"),
                                  (F.col("allotted") - whole * F.col("tokens")).alias("rest")), "quotas")
 
-    # The end of the prefix is sought in two steps, so that no task orders a
-    # whole leaf: token sums of even slices of the order, then one slice.
     rows = sizes.withColumn("path", _path(levels)).join(quotas.where("rest >= 1"), "path").select(
         "path", "rest", "n_tokens", _order(seed, "epochs").alias("place"))
-    rows = rows.withColumn("slice", F.shiftright("place", 48))
-    ordered = Window.partitionBy("path").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = rows.groupBy("path", "slice", "rest").agg(F.sum("n_tokens").alias("tokens")).withColumn(
-        "before", F.coalesce(F.sum("tokens").over(ordered), F.lit(0)))
-    last_slice = slices.where("before < rest and before + tokens >= rest").select("path", "slice", "before")
-    within = Window.partitionBy("path", "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # The end of the prefix is narrowed down twice to one of 1,024 slices of the
+    # order, so that no task ever orders a whole leaf.
+    for shift in (54, 44):
+        rows = rows.withColumn("slice", F.shiftright("place", shift))
+        ordered = Window.partitionBy("path").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        slices = rows.groupBy("path", "slice", "rest").agg(F.sum("n_tokens").alias("tokens")).withColumn(
+            "before", F.coalesce(F.sum("tokens").over(ordered), F.lit(0)))
+        last = stored(slices.where("before < rest and before + tokens >= rest").select("path", "slice", "before"), "slices")
+        rows = rows.join(last, ["path", "slice"]).select(
+            "path", (F.col("rest") - F.col("before")).alias("rest"), "n_tokens", "place")
+    within = Window.partitionBy("path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     ends = (
-        rows.join(last_slice, ["path", "slice"])
-        .withColumn("before", F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
+        rows.withColumn("before", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
         .where("before < rest").groupBy("path").agg(F.max("place").alias("last"))
     )
     return stored(quotas.select("path", "epochs").join(ends, "path", "left"), "mix")
