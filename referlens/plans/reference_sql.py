@@ -357,3 +357,17 @@ SELECT a.view_id AS view_a, b.view_id AS view_b,
     UNION ALL (SELECT referral_id, source_file FROM picked WHERE view_id = b.view_id
       EXCEPT SELECT referral_id, source_file FROM picked WHERE view_id = a.view_id)) AS same_rows
 FROM chosen a JOIN chosen b ON a.choices = b.choices AND a.view_id < b.view_id"""
+
+# -- every column of the uploaded workbooks --------------------------------
+
+CONSOLIDATED_CELLS_SQL = f"""{_WORKBOOK_CTES},
+leftmost AS (SELECT workbook, header, min(col_num) AS col_num FROM headers GROUP BY ALL)
+SELECT workbook AS source_file, row_num AS source_row, header, text AS value
+FROM decoded JOIN leftmost USING (workbook, col_num)
+WHERE row_num >= 2 AND text IS NOT NULL AND workbook NOT IN (SELECT workbook FROM rejected)"""
+WORKBOOK_RANKINGS_SQL = f"""WITH windows AS (
+  SELECT *, date_trunc('day', min(created_at) OVER w) AS first, date_trunc('day', max(created_at) OVER w) AS last
+  FROM ({WORKBOOK_ROWS_SQL}) WINDOW w AS (PARTITION BY source_file)),
+counts AS (SELECT source_file, referrer_name, count(*) AS referral_count FROM windows
+  WHERE created_at BETWEEN first AND last AND referrer_name IS NOT NULL GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY referral_count DESC, referrer_name) AS position FROM counts"""

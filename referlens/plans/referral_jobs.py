@@ -283,18 +283,22 @@ def ingest_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> Da
     """Lands every workbook file under ``folder`` and returns the landed rows.
 
     Each file is parsed once. Under ``out_dir`` (a new folder) stand the
-    decoded ``cells``, the ``rejected`` workbooks with their reasons and the
-    landed ``rows``. Workbooks are named by their path below ``folder``.
+    decoded ``cells``, their ``headers``, the ``rejected`` workbooks with their
+    reasons and the landed ``rows``, each written once and read by the next
+    step. Workbooks are named by their path below ``folder``.
     """
     cells = workbook_files.read_workbook_cells(spark, folder)
     below = F.regexp_replace("workbook", "^.*?" + re.escape(mounted_or_uri(folder)) + "/+", "")
     decoded = workbook_cells.decode_cells(cells.withColumn("workbook", below))
-    decoded.write.parquet(f"{out_dir}/cells")
-    decoded = spark.read.schema(decoded.schema).parquet(f"{out_dir}/cells")
-    workbook_cells.reject_workbooks(decoded).write.parquet(f"{out_dir}/rejected")
-    rows = workbook_cells.ingest_cells(decoded)
-    rows.write.parquet(f"{out_dir}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{out_dir}/rows")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    decoded = written(decoded, "cells")
+    headers = written(workbook_cells.workbook_headers(decoded), "headers")
+    rejected = written(workbook_cells.reject_workbooks(decoded, headers), "rejected")
+    return written(workbook_cells.ingest_cells(decoded, headers, rejected), "rows")
 
 
 def mounted_or_uri(folder: str) -> str:

@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+#: To be raised with every change of what stored tables hold, so that older ones are not read.
+STORED_FORMAT = 2
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -137,7 +139,7 @@ def publish(df, path: str, partition_by: list[str] | None = None) -> None:
 
 def derived_path(spark: SparkSession, purpose: str, source_path: str) -> str:
     """Where the table derived from the present files at ``source_path`` belongs."""
-    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{input_signature(spark, source_path)}"
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{STORED_FORMAT}-{input_signature(spark, source_path)}"
 
 
 def derived_table(spark: SparkSession, purpose: str, source_path: str, build,

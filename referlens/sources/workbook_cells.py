@@ -99,15 +99,16 @@ def reject_workbooks(decoded: DataFrame, headers: DataFrame | None = None) -> Da
     return missing.unionByName(bad_dates)
 
 
-def ingest_cells(decoded: DataFrame) -> DataFrame:
+def ingest_cells(decoded: DataFrame, headers: DataFrame | None = None, rejected: DataFrame | None = None) -> DataFrame:
     """Typed rows of every accepted workbook, one per sheet row from 2 to its last data row.
 
     The required columns are pivoted with one conditional aggregate per
     column, keyed by (workbook, row); rows without stored cells come out all
-    null. ``phone`` and ``referral_code`` keep their decoded text.
+    null. ``phone`` and ``referral_code`` keep their decoded text. ``headers``
+    and ``rejected`` may pass the results for these cells where they are stored.
     """
-    headers = workbook_headers(decoded)
-    rejected = reject_workbooks(decoded, headers)
+    headers = workbook_headers(decoded) if headers is None else headers
+    rejected = reject_workbooks(decoded, headers) if rejected is None else rejected
     required = _required_columns(headers)
     accepted = decoded.join(rejected, "workbook", "left_anti")
     cells = accepted.filter(F.col("row_num") >= 2).join(required, ["workbook", "col_num"])
