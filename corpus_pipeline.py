@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from referlens.llm import benchmark_overlap, compression_quality, corpus_queries, line_runs, simhash_groups
-from referlens.llm.texts import read_table, stored
-from referlens.session import ship_package
+from referlens.llm.texts import prepare, read_table, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     ``n_chars`` is counted anew for texts that lost lines.
     """
-    ship_package(spark)
+    prepare(spark)
     done = line_runs.drop_repeated_runs(docs).where(r"removed_lines = 0 or text rlike '[^ \\t\\n\\x0B\\f\\r]'")
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -38,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group whose SimHash fingerprints are two bits apart at most."""
-    ship_package(spark)
+    prepare(spark)
     return simhash_groups.keep_one_per_group(docs, shingle_words=3, max_distance=2)
 
 
@@ -49,6 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Chooses documents by the target weights of their domain, language and source."""
+    prepare(spark)
     return corpus_queries.mix_documents(docs)
 
 

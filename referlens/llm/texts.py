@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from referlens.session import run_dir, ship_package
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 << 20
+
 #: Lower-cases A-Z and blanks every other ASCII character but digits and letters.
 PLAIN_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -18,9 +21,20 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()).to_pylist()]
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the folder; Python code of this package is made available to its tasks."""
+def prepare(spark: SparkSession) -> None:
+    """Readies the session for Python work on texts.
+
+    Tasks get this package, and texts in batches of at most ``BATCH_BYTES``
+    unless the application was started with a limit of its own.
+    """
     ship_package(spark)
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder, in a session that is ready for Python work on it."""
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
