@@ -59,8 +59,10 @@ CASES = {
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def folder(request, data_root):
-    return os.path.join(data_root, request.param)
+def folder(request, spark, data_root):
+    path = os.path.join(data_root, request.param)
+    jobs.land_referrals(spark, path)  # once for all jobs
+    return path
 
 
 @pytest.fixture(scope="module")
