@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from referlens.llm.texts import stored
 
 
-
 def count_words(text: str | Column) -> Column:
     """Runs of anything but ASCII white space; null counts as none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long")
@@ -40,28 +39,28 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
                  budget: float, max_epochs: int) -> DataFrame:
     """``leaves`` (one row per leaf, with ``tokens``) and the tokens each is to give, ``allotted``.
 
-    Among siblings in order of capacity per weight, the level L that solves
-    sum(min(capacity, L * weight)) = budget is the largest of
-    (budget - capacities before) / (weights from here on).
+    The budget goes down level by level. Among siblings in order of capacity per
+    weight, the level L that solves sum(min(capacity, L * weight)) = budget is the
+    largest of (budget - capacities before) / (weights from here on). A task
+    compares one short row per sibling, never the leaves below them.
     """
-    given = leaves.withColumn("allotted", F.lit(float(budget)))
+    leaves = leaves.withColumn("path", _path(levels))
+    given = leaves.sparkSession.range(1).select(_path(()).alias("parent"), F.lit(float(budget)).alias("budget"))
     for depth, name in enumerate(levels):
-        above, here = Window.partitionBy(_path(levels[:depth])), Window.partitionBy(_path(levels[:depth + 1]))
-        # One row stands for each node while siblings are compared.
-        nodes = given.withColumn("capacity", F.sum("tokens").over(here) * float(max_epochs)).withColumn(
-            "weight", _weight(name, weights[depth])).withColumn("nth", F.row_number().over(here.orderBy(_path(levels))))
-        one = F.col("nth") == 1
-        by_need = above.orderBy(F.when(F.col("weight") > 0, F.col("capacity") / F.col("weight")).asc_nulls_last(),
-                                _path(levels[:depth + 1]), "nth")
-        before = F.coalesce(F.sum(F.when(one & (F.col("weight") > 0), F.col("capacity"))).over(
-            by_need.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-        from_here = F.sum(F.when(one, F.col("weight"))).over(by_need.rowsBetween(0, Window.unboundedFollowing))
-        level = nodes.withColumn("level", F.when(
-            one & (F.col("weight") > 0), (F.col("allotted") - before) / from_here))
-        given = level.withColumn("allotted", F.least(
-            F.col("capacity"), F.greatest(F.max("level").over(above), F.lit(0.0)) * F.col("weight"))).select(
-            *leaves.columns, F.coalesce("allotted", F.lit(0.0)).alias("allotted"))
-    return given
+        nodes = leaves.groupBy(_path(levels[:depth]).alias("parent"), _path(levels[:depth + 1]).alias("node"), name).agg(
+            (F.sum("tokens") * float(max_epochs)).alias("capacity")).withColumn("weight", _weight(name, weights[depth]))
+        siblings = Window.partitionBy("parent")
+        by_need = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
+        before = F.coalesce(F.sum("capacity").over(by_need.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        from_here = F.sum("weight").over(by_need.rowsBetween(0, Window.unboundedFollowing))
+        given = (
+            nodes.where("weight > 0").join(given, "parent")
+            .withColumn("level", (F.col("budget") - before) / from_here)
+            .withColumn("level", F.greatest(F.max("level").over(siblings), F.lit(0.0)))
+            .select(F.col("node").alias("parent"), F.least("capacity", F.col("level") * F.col("weight")).alias("budget"))
+        )
+    return leaves.join(given.withColumnRenamed("parent", "path"), "path", "left").select(
+        *(c for c in leaves.columns if c != "path"), F.coalesce("budget", F.lit(0.0)).alias("allotted"))
 
 
 def _order(seed: int, epoch: str) -> Column:
