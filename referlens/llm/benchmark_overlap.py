@@ -44,6 +44,12 @@ def rolling_hashes(words: np.ndarray, length: int = SEED_WORDS) -> np.ndarray:
     return total
 
 
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` up to its ``high``, one range after the other."""
+    size = high - low
+    return np.repeat(high - np.cumsum(size), size) + np.arange(size.sum())
+
+
 def tile(in_text: np.ndarray, in_item: np.ndarray, length: int = SEED_WORDS) -> tuple[int, int]:
     """(words under tiles, tiles) for seed hits at these places of a text and an item."""
     order = np.lexsort((in_text, in_text - in_item))
@@ -91,21 +97,21 @@ class SeedIndex:
         found = rolling_hashes(text_word_hashes(text.translate(PLAIN_BYTES)))
         if not len(found) or not len(self.seeds):
             return []
-        low = np.searchsorted(self.seeds, found)
-        hits = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == found)
-        if not len(hits):
+        # Each seed of the text counts once here, so this is never larger than the index.
+        there = np.unique(found)
+        entries = _ranges(np.searchsorted(self.seeds, there), np.searchsorted(self.seeds, there, side="right"))
+        items, distinct = np.unique(self.item[entries], return_counts=True)
+        # Each seed covers its words, so fewer seeds than this cannot reach the share.
+        items = items[SEED_WORDS * distinct >= share * self.sizes[items]]
+        if not len(items):
             return []
-        low, high = low[hits], np.searchsorted(self.seeds, found[hits], side="right")
-        times = high - low
-        entry = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(times.sum())
-        at, item, place = np.repeat(hits, times), self.item[entry], self.place[entry]
+        order = np.argsort(found, kind="stable")
+        ordered = found[order]
         leaked = []
-        for k in np.unique(item):
-            own = item == k
-            # Each seed covers its words, so fewer distinct seeds than this cannot reach the share.
-            if SEED_WORDS * len(np.unique(place[own])) < share * self.sizes[k]:
-                continue
-            covered, tiles = tile(at[own], place[own])
+        for k in items:
+            own = entries[self.item[entries] == k]
+            low, high = np.searchsorted(ordered, self.seeds[own]), np.searchsorted(ordered, self.seeds[own], side="right")
+            covered, tiles = tile(order[_ranges(low, high)], np.repeat(self.place[own], high - low))
             if covered >= share * self.sizes[k]:
                 leaked.append((self.ids[k], covered, int(self.sizes[k]), covered / int(self.sizes[k]), tiles))
         return leaked

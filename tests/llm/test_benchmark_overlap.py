@@ -34,6 +34,17 @@ def test_tiles_match_brute_force():
             assert overlap.tile(*np.array(hits).T)[0] == slow_tiling(text, item, 5)
 
 
+def test_index_matches_brute_force():
+    rng = random.Random(5)
+    items = [[rng.randrange(3) for _ in range(n)] for n in (14, 9, 14, 3)]
+    index = overlap.SeedIndex.build(list("abcd"), [overlap.text_word_hashes(" ".join(map(str, i)).encode()) for i in items])
+    for _ in range(40):
+        text = [rng.randrange(3) for _ in range(40)]
+        covered = {k: slow_tiling(text, item, 5) for k, item in zip("abcd", items, strict=True)}
+        found = {leak[0]: leak[1] for leak in index.leaks(" ".join(map(str, text)).encode(), 0.6)}
+        assert found == {k: n for k, n in covered.items() if n >= 0.6 * len(items["abcd".index(k)])}
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     question = " ".join(f"q{i}" for i in range(20))
