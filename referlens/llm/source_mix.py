@@ -45,17 +45,20 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
     compares one short row per sibling, never the leaves below them.
     """
     leaves = leaves.withColumn("path", _path(levels))
-    given = leaves.sparkSession.range(1).select(_path(()).alias("parent"), F.lit(float(budget)).alias("budget"))
+    given = None
     for depth, name in enumerate(levels):
-        nodes = leaves.groupBy(_path(levels[:depth]).alias("parent"), _path(levels[:depth + 1]).alias("node"), name).agg(
-            (F.sum("tokens") * float(max_epochs)).alias("capacity")).withColumn("weight", _weight(name, weights[depth]))
+        nodes = (
+            leaves.groupBy(_path(levels[:depth]).alias("parent"), _path(levels[:depth + 1]).alias("node"), name)
+            .agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
+            .withColumn("weight", _weight(name, weights[depth])).where("weight > 0")
+        )
+        nodes = nodes.withColumn("budget", F.lit(float(budget))) if given is None else nodes.join(given, "parent")
         siblings = Window.partitionBy("parent")
         by_need = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
         before = F.coalesce(F.sum("capacity").over(by_need.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         from_here = F.sum("weight").over(by_need.rowsBetween(0, Window.unboundedFollowing))
         given = (
-            nodes.where("weight > 0").join(given, "parent")
-            .withColumn("level", (F.col("budget") - before) / from_here)
+            nodes.withColumn("level", (F.col("budget") - before) / from_here)
             .withColumn("level", F.greatest(F.max("level").over(siblings), F.lit(0.0)))
             .select(F.col("node").alias("parent"), F.least("capacity", F.col("level") * F.col("weight")).alias("budget"))
         )
