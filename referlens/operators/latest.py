@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from referlens.session import publish
+
 KEY = "referral_id"
 
 
@@ -39,11 +41,13 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: str = KEY) -> Dat
 VERSION = "version"
 
 
-def _versions(spark, table_dir: str) -> list[int]:
+def _versions(spark, table_dir: str, complete: bool = True) -> list[int]:
+    """Numbers of the versions in ``table_dir``, in order; all folders if ``complete`` is false."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{VERSION}=*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{VERSION}=*" + ("/_SUCCESS" if complete else ""))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (fs.globStatus(pattern) or []))
+    found = [st.getPath().getParent() if complete else st.getPath() for st in (fs.globStatus(pattern) or [])]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in found)
 
 
 def read_current(spark, table_dir: str) -> DataFrame | None:
@@ -58,15 +62,14 @@ def upsert_into_current(landed: DataFrame, table_dir: str, key: str = KEY) -> Da
     """Merges newly landed exports into the current table and writes its next version.
 
     The merge keeps the later export per referral and is idempotent, so a
-    run repeated after a stop writes the same table again. Each version is a
-    full Parquet table under ``version=<n>``; readers take the newest one
-    whose write completed.
+    run can be repeated after a stop. Each version is a full Parquet table
+    under ``version=<n>`` that appears in one step; readers take the newest one.
+    Nothing is overwritten: old versions stay until their owner removes them.
+    One run may write at a time.
     """
     spark = landed.sparkSession
-    versions = _versions(spark, table_dir)
     current = read_current(spark, table_dir)
     merged = latest_rows(landed, key) if current is None else merge_latest(current, landed.select(*current.columns), key)
-    target = f"{table_dir.rstrip('/')}/{VERSION}={(versions[-1] + 1) if versions else 0}"
-    # Without its marker the folder is what a stopped run left of this version.
-    merged.write.mode("overwrite").parquet(target)
+    target = f"{table_dir.rstrip('/')}/{VERSION}={max(_versions(spark, table_dir, complete=False), default=-1) + 1}"
+    publish(merged, target)
     return spark.read.schema(merged.schema).parquet(target)

@@ -103,13 +103,15 @@ def land_exports(
 ) -> DataFrame:
     """Writes the landed table and the list of rejected files with bad-cell counts.
 
-    Returns the landed table as read back from ``landed_path``. Both writes
-    go through Spark's commit protocol, so a lost executor or a retried task
-    never leaves partial files behind.
+    Returns the landed table as read back from ``landed_path``. Both paths must
+    be new: existing folders are never overwritten. The writes go through
+    Spark's commit protocol, so a lost executor or a retried task never leaves
+    partial files behind.
     """
     from referlens.operators.quality import check_dates_by_file
 
     raw = read_exports(spark, source_path)
-    check_dates_by_file(raw).filter("rejected").write.mode("overwrite").parquet(rejected_path)
-    land(raw).write.mode("overwrite").parquet(landed_path)
-    return spark.read.parquet(landed_path)
+    check_dates_by_file(raw).filter("rejected").write.parquet(rejected_path)
+    landed = land(raw)
+    landed.write.parquet(landed_path)
+    return spark.read.schema(landed.schema).parquet(landed_path)

@@ -3,6 +3,7 @@ import io
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from referlens.functions.cleaning import number_text
@@ -11,7 +12,7 @@ from referlens.operators.typing import parse_dates
 from referlens.plans import referral_jobs as jobs
 from referlens.schema import EXPORT_SCHEMA, LANDED_SCHEMA
 from referlens.session import mounted_path, publish
-from referlens.sources import workbook_cells, workbook_files
+from referlens.sources import exports, workbook_cells, workbook_files
 from referlens.sources.xlsx_format import SheetWriter
 from referlens.streaming import aggregates, landing, lateness
 
@@ -109,12 +110,21 @@ def test_upsert_can_be_repeated_after_a_stop(spark, out_dir, folder_of):
     landed.limit(1).write.parquet(f"{table}/version=0")
     os.remove(f"{table}/version=0/_SUCCESS")
     assert latest.upsert_into_current(landed, table).count() == 2
+    assert spark.read.schema(landed.schema).parquet(f"{table}/version=0").count() == 1  # left as it was found
     newer = landed.where("referral_id = 2").withColumns({"exported_at": F.lit(TIME + dt.timedelta(days=1)), "source_file": F.lit("b"),
                                                          "site_state": F.lit("installed")}).select(landed.columns)
     merged = latest.upsert_into_current(newer, table)
     assert sorted((r.referral_id, r.site_state) for r in merged.collect()) == [(1, None), (2, "installed")]
 
 
+def test_landing_never_overwrites(spark, out_dir, folder_of):
+    source = f"{folder_of([export_row(1, '2023-03-01')])}/referral_rows.parquet"
+    spark.range(3).write.parquet(f"{out_dir}/kept")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        exports.land_exports(spark, source, f"{out_dir}/kept", f"{out_dir}/rejected")
+    assert spark.read.parquet(f"{out_dir}/kept").count() == 3
+
+
 def test_blank_workbook_is_rejected(spark, out_dir):
     os.makedirs(f"{out_dir}/books")
     with open(f"{out_dir}/books/blank.xlsx", "wb") as f:
