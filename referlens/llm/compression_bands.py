@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 from referlens.llm.texts import text_bytes
 
 #: (from this many bytes, lowest ratio, highest ratio) of compressed to plain
-#: size at zstandard level 3; shorter texts have no limits.
+#: size at zstandard level 3; shorter texts have no limits. The highest ratios
+#: lie just under what base64 reaches anywhere in the band: prose in other
+#: scripts comes closer to it than prose in Latin letters.
 RATIO_LIMITS = (
-    (128, 0.45, 1.05),
-    (256, 0.42, 0.92),
-    (512, 0.36, 0.84),
-    (1024, 0.28, 0.78),
-    (4096, 0.22, 0.75),
-    (16384, 0.18, 0.75),
+    (128, 0.45, 0.97),
+    (160, 0.45, 0.94),
+    (192, 0.45, 0.90),
+    (256, 0.42, 0.87),
+    (384, 0.42, 0.83),
+    (512, 0.36, 0.80),
+    (768, 0.36, 0.78),
+    (1024, 0.28, 0.76),
+    (2048, 0.28, 0.75),
+    (4096, 0.22, 0.745),
+    (16384, 0.18, 0.745),
 )
 CHUNK_BYTES = 2048
 #: Largest share of full chunks that may lie outside their limits.

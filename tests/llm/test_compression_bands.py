@@ -1,3 +1,4 @@
+import base64
 import random
 import string
 
@@ -32,6 +33,19 @@ def test_verdicts(documents):
     assert (found[4].n_words, found[4].word_chars, found[4].base_failed) == (0, 0, True)
 
 
+def test_encoded_data_is_rejected(documents):
+    """Texts that are partly or wholly base64 of random bytes, made up for this test."""
+    rng = random.Random(5)
+    clean = prose(6000)
+    rows = [clean[:20_000]]
+    for size, share in ((20_000, 0.5), (20_000, 0.8), (20_000, 0.9), (4000, 1), (2048, 1), (700, 1)):
+        encoded = int(size * share)
+        rows.append("a few words of prose stand before the data " + clean[:size - encoded] + " "
+                    + base64.b64encode(rng.randbytes(encoded)).decode()[:encoded])
+    found = {r.doc_id: r for r in bands.quality_verdicts(documents(rows)).collect()}
+    assert [found[i].kept for i in range(len(rows))] == [True] + [False] * 6
+
+
 def test_counts(documents):
     text = "Ä b#\nx y\n\nx y\n \nx y 中$%"
     row = bands.quality_verdicts(documents([text, text])).collect()[1]
