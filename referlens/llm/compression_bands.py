@@ -2,9 +2,9 @@
 
 Ordinary prose compresses to a share of its size that depends on its length.
 Text far below that band repeats itself; text above it is noise (encoded
-data, random characters). The whole text and each full chunk of fixed size are
-held against the limits for their length, so junk inside a long clean text
-shows too. Word, line and symbol counts are returned beside the verdict.
+data, random characters). The whole text and each chunk of it, the shorter last
+one included, are held against the limits for their length, so junk inside a
+long clean text shows too. Word, line and symbol counts are returned beside the verdict.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ RATIO_LIMITS = (
     (16384, 0.18, 0.745),
 )
 CHUNK_BYTES = 2048
-#: Largest share of full chunks that may lie outside their limits.
+#: Largest share of a text's bytes that may lie in chunks outside their limits.
 BAD_CHUNK_SHARE = 0.2
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -74,10 +74,9 @@ def text_metrics(text: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     ratio = len(compressor.compress(text)) / len(text) if text else 0.0
-    starts = range(0, len(text) - chunk_bytes + 1, chunk_bytes)
-    bad = sum(not within_limits(chunk_bytes, len(compressor.compress(text[i:i + chunk_bytes])) / chunk_bytes, limits)
-              for i in starts)
-    bad_share = bad / len(starts) if starts else 0.0
+    chunks = [text[i:i + chunk_bytes] for i in range(0, len(text), chunk_bytes)]
+    bad = sum(len(c) for c in chunks if not within_limits(len(c), len(compressor.compress(c)) / len(c), limits))
+    bad_share = bad / len(text) if text else 0.0
     return (
         len(words),
         len(text.translate(None, _BLANKS_AND_CONTINUATIONS)),

@@ -46,6 +46,17 @@ def test_encoded_data_is_rejected(documents):
     assert [found[i].kept for i in range(len(rows))] == [True] + [False] * 6
 
 
+def test_noise_in_the_last_part_is_rejected(documents):
+    """Clean texts that end in random printable characters, made up for this test."""
+    rng = random.Random(6)
+    clean = prose(6000)
+    rows = [clean[:size - noise] + "".join(rng.choices(string.printable[:94], k=noise))
+            for size, noise in ((4000, 0), (4000, 1920), (3000, 900), (2600, 540))]
+    found = {r.doc_id: r for r in bands.quality_verdicts(documents(rows)).collect()}
+    assert [found[i].kept for i in range(len(rows))] == [True, False, False, False]
+    assert found[1].bad_chunks == (4000 - bands.CHUNK_BYTES) / 4000
+
+
 def test_counts(documents):
     text = "Ä b#\nx y\n\nx y\n \nx y 中$%"
     row = bands.quality_verdicts(documents([text, text])).collect()[1]
