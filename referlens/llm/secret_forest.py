@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGNED = re.compile(r"[=:]\s*[\"']?([^\s\"']{8,})")
-SECRET_NAME = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api_?key|access_?key)[\"']?\s*$")
+#: The end of a name that holds a secret; anything may stand before it, as in DB_PASSWORD or clientSecret.
+SECRET_NAME = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key)[\"']?\s*$")
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}+")
 #: Names that announce a secret, and names of places that hold examples.
 SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "key", "credential", "auth")

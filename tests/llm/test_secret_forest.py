@@ -41,6 +41,17 @@ def test_candidates():
     assert [text[a:b] for a, b in secret_forest.candidates_in(text)] == ["hunter2hunter2", "AAAABBBBCCCCDDDD", "x.y.z.0.1"]
 
 
+@pytest.mark.parametrize(("text", "value"), [
+    # Made-up values.
+    ("DB_PASSWORD=hunter2-Horse", "hunter2-Horse"),
+    ("OPENAI_API_KEY=abc.def.1234", "abc.def.1234"),
+    ('clientSecret: "blue.Horse.42"', "blue.Horse.42"),
+    ('{"dbPassword2": 1, "a_very_long_prefix_of_a_token": "x.y.z.0.1"}', "x.y.z.0.1"),
+])
+def test_names_with_a_prefix(text, value):
+    assert [text[a:b] for a, b in secret_forest.candidates_in(text)] == [value]
+
+
 def test_both_labels_are_needed(documents, findings):
     with pytest.raises(ValueError):
         secret_forest.train_forest(findings.where("label = 1"))
