@@ -2,9 +2,11 @@
 
 Two zstandard dictionaries are built, one from good and one from bad labelled
 texts. A text that resembles the good ones becomes smaller with the good
-dictionary. The difference of the two sizes, normalised by the size, is turned
-into a probability by a logistic curve whose slope may vary with the text's
-length and compressibility; it is fitted on labelled texts that the
+dictionary. As a dictionary helps mainly at the opening of what is compressed,
+texts are compressed in blocks, each with the dictionary, and the sizes summed:
+the difference then means the same at any length. Normalised by the size, it is
+turned into a probability by a logistic curve whose slope may vary with the
+blocks' length and compressibility; it is fitted on labelled texts that the
 dictionaries have not seen.
 """
 
@@ -26,6 +28,8 @@ DICTIONARY_TEXTS = 1000
 EXCERPT_BYTES = 20_000
 CURVE_TEXTS = 8000
 DICTIONARY_BYTES = 32_768
+#: Largest block that is compressed in one go; longer texts are cut into equal ones.
+BLOCK_BYTES = 4096
 _SIZES = "n long, bad long, good long"
 
 
@@ -41,9 +45,19 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
+def _block_count(n: int | np.ndarray) -> int | np.ndarray:
+    return -(-n // BLOCK_BYTES)
+
+
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """Sum over the text's blocks."""
+    step = -(-len(text) // max(1, _block_count(len(text))))
+    return sum(len(compressor.compress(text[i:i + step])) for i in range(0, len(text), max(1, step)))
+
+
 def _features(n: np.ndarray, bad: np.ndarray, good: np.ndarray) -> np.ndarray:
     length, most = np.maximum(n, 1).astype(float), np.maximum(np.maximum(bad, good), 1).astype(float)
-    size, gain, share = np.log(length), (bad - good) / most, good / length
+    size, gain, share = np.log(length / np.maximum(_block_count(n), 1)), (bad - good) / most, good / length
     return np.column_stack([np.ones(len(n)), gain, (bad - good) / length, share, size, size * size, size * share, size * gain])
 
 
@@ -70,8 +84,8 @@ class QualityModel:
 
     def sizes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bad, good = _compressor(self.bad), _compressor(self.good)
-        return (np.array([len(t) for t in texts], np.int64), np.array([len(bad.compress(t)) for t in texts], np.int64),
-                np.array([len(good.compress(t)) for t in texts], np.int64))
+        return (np.array([len(t) for t in texts], np.int64), np.array([_compressed_size(t, bad) for t in texts], np.int64),
+                np.array([_compressed_size(t, good) for t in texts], np.int64))
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         n, bad, good = self.sizes(texts)

@@ -36,3 +36,17 @@ def test_missing_texts_and_labels(corpus, documents):
         scores = [r[0] for r in odd.select(quality_score(F.col("text"), model)).collect()]
         assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
         assert expected is None or scores == pytest.approx([expected] * 4, abs=0.01)
+
+
+def test_long_texts_score_like_short_ones(documents, spark):
+    """Good and bad texts use different invented words; only long ones are several MB."""
+    rng = random.Random(8)
+    words = [["".join(rng.choices("etaoinshrdlu", k=rng.randint(3, 9))) for _ in range(1500)] for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=rng.randint(20, 1500)))) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, label int")
+    model = fit_quality_model(documents(rows), labels)
+    long = [" ".join(rng.choices(words[q], k=n)).encode() for n in (150_000, 600_000) for q in (0, 1)]
+    assert [s >= 0.7 for s in model.score(long)] == [False, True, False, True]
+    _, bad, good = model.sizes([long[1][:4096], long[3]])
+    gain = (bad - good) / bad
+    assert gain[1] == pytest.approx(gain[0], rel=0.3)
