@@ -1,17 +1,12 @@
 """Removing line sequences that stand in an earlier document already.
 
-Lines are numbers (hashes), documents are sequences of them, and every line
-starts a suffix. Prefix doubling names the first 1, 2, 4, ... lines of each
-suffix: the name for twice the length combines the names of both halves. Names
-are hashes, so all tasks agree on them and only names travel. Two names that
-overlap identify a run of any length, and suffixes that share the name of
-their first lines form one interval of the suffix array: the earliest member
-is the original, the others are copies.
-
-A run of copies counts from a given number of words. For each line the
-shortest such runs that start and that end there are looked up; together they
-cover exactly the lines of all maximal repeated runs of that many words, so
-doubling can stop at the longest of them.
+Lines are numbers (hashes), documents are sequences of them. For each line the
+shortest runs of a given number of words that start and that end there are
+named by a hash, so all tasks agree on the names and only names travel. Runs
+that share a name are copies of each other: the earliest is the original.
+
+Together these shortest runs cover exactly the lines of all maximal repeated
+runs of that many words, so the maximal runs themselves are never built.
 """
 
 from __future__ import annotations
