@@ -20,7 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASSIGNED = re.compile(r"[=:]\s*[\"']?([^\s\"']{8,})")
+#: A sign of assignment with the value behind it, which may start another assignment.
+ASSIGNED = re.compile(r"[=:]\s*[\"']?(?=([^\s\"']+))")
 #: The end of a name that holds a secret; anything may stand before it, as in DB_PASSWORD or clientSecret.
 SECRET_NAME = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key)[\"']?\s*$")
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}+")
@@ -38,10 +39,19 @@ FEATURES = ("length", "switches", "digits", "capitals", "entropy", "word_share",
 
 def candidates_in(text: str) -> list[tuple[int, int]]:
     """Start and end (in characters) of everything that may be a secret, in order."""
-    given = {m.span(1) for m in ASSIGNED.finditer(text) if SECRET_NAME.search(text, max(0, m.start() - 24), m.start())}
-    runs = {m.span() for m in LONG_RUN.finditer(text)
-            if (m[0].isupper() or any(c.isdigit() for c in m[0])) and not any(a <= m.start() < b for a, b in given)}
-    return sorted(given | runs)
+    spans, covered = [], 0
+    for m in ASSIGNED.finditer(text):
+        if m.start(1) >= covered and SECRET_NAME.search(text, max(0, m.start() - 24), m.start()):
+            spans.append(m.span(1))
+            covered = m.end(1)
+    given, at = len(spans), 0
+    for m in LONG_RUN.finditer(text):
+        while at < given and spans[at][1] <= m.start():
+            at += 1
+        inside = at < given and spans[at][0] <= m.start()
+        if not inside and (m[0].isupper() or any(c.isdigit() for c in m[0])):
+            spans.append(m.span())
+    return sorted(spans)
 
 
 def _kind(c: str) -> int:
@@ -114,18 +124,18 @@ def _feature_vector(dictionary: set[str]) -> Column:
     return array_to_vector(F.arrow_udf(measure, "array<double>")("value", "before", "after", "path"))
 
 
-def train_forest(findings: DataFrame, seed: int = 11) -> tuple[RandomForestClassificationModel, set[str]]:
+def train_forest(findings: DataFrame, seed: int = 11) -> tuple[RandomForestClassificationModel | None, set[str]]:
     """A forest and its dictionary from ``findings`` (``value``, ``before``, ``after``, ``path``, ``label`` 0 or 1).
 
     At most ``TRAINING_FINDINGS`` are used, the first by hash. The dictionary
     holds the most frequent words around them. Rows with other labels are left
-    out; both labels must occur.
+    out. Unless both labels occur there is nothing to tell apart, and no forest.
     """
     parts = ("value", "before", "after", "path")
     known = findings.where("label in (0, 1)").select(*parts, F.col("label").cast("double").alias("label"))
     known = known.orderBy(F.xxhash64(*parts), "label").limit(TRAINING_FINDINGS).checkpoint()
     if known.select("label").distinct().count() < 2:
-        raise ValueError("labelled findings need both true and false ones")
+        return None, set()
     words = F.explode(F.split(F.lower(F.concat_ws(" ", "before", "after")), r"[^\p{L}]+")).alias("word")
     common = known.select(words).where("length(word) >= 3").groupBy("word").count()
     dictionary = {r.word for r in common.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()}
@@ -138,11 +148,15 @@ def find_secrets(docs: DataFrame, findings: DataFrame, least_score: float = 0.5)
 
     Candidates that score below ``least_score`` are false alarms and left out.
     ``start`` and ``end`` count characters from 0. Null texts hold nothing; a
-    null path counts as empty. Repeated rows give repeated findings.
+    null path counts as empty. Repeated rows give repeated findings. Without
+    findings of both labels no candidate can be called a false alarm: all are
+    returned, with a null score.
     """
     forest, dictionary = train_forest(findings)
-    judged = forest.transform(find_candidates(docs).withColumn("features", _feature_vector(dictionary)))
-    return judged.select(
-        "doc_id", "start", "end", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
-        vector_to_array("probability")[1].alias("score"),
-    ).where(F.col("score") >= least_score)
+    found, score = find_candidates(docs), F.lit(None).cast("double")
+    if forest:
+        found = forest.transform(found.withColumn("features", _feature_vector(dictionary)))
+        score = vector_to_array("probability")[1]
+    masked = F.concat(F.expr("left(value, least(4, length(value) div 3))"), F.lit("..."))
+    judged = found.select("doc_id", "start", "end", masked.alias("masked"), score.alias("score"))
+    return judged.where(F.col("score") >= least_score) if forest else judged

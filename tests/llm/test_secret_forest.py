@@ -1,4 +1,6 @@
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,8 +54,38 @@ def test_names_with_a_prefix(text, value):
     assert [text[a:b] for a, b in secret_forest.candidates_in(text)] == [value]
 
 
-def test_both_labels_are_needed(documents, findings):
-    with pytest.raises(ValueError):
-        secret_forest.train_forest(findings.where("label = 1"))
-    empty = documents([]).withColumn("path", F.lit("x"))
-    assert secret_forest.find_secrets(empty, findings).count() == 0
+def plain_candidates(text):
+    """Named values, then long runs outside them, found by comparing all with all."""
+    named = []
+    for m in re.finditer(r"[=:]\s*[\"']?", text):
+        value = re.match(r"[^\s\"']+", text[m.end():])
+        name = re.search(secret_forest.SECRET_NAME, text[max(0, m.start() - 24):m.start()])
+        if value and name and not any(a <= m.end() < b for a, b in named):
+            named.append((m.end(), m.end() + value.end()))
+    runs = [m.span() for m in re.finditer(r"[A-Za-z0-9+/_-]{16,}", text) if re.search("[0-9]", m[0]) or m[0].isupper()]
+    return sorted(named + [r for r in runs if not any(a <= r[0] < b for a, b in named)])
+
+
+def test_candidates_equal_brute_force():
+    # Random text out of parts of assignments, made up for this test.
+    parts = ["password", "token", "=", ":", " ", "\"", "'", "a1", "XY", "user", "&", "0123456789abcdef", "\n", "é", "_-/+"]
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        assert secret_forest.candidates_in(text) == plain_candidates(text), text
+
+
+def test_long_texts_take_linear_time():
+    # Made-up values: 40,000 named ones, each followed by a long run.
+    text = "password=hunter2 AAAABBBBCCCCDDDD1 " * 40_000
+    began = time.process_time()
+    assert len(secret_forest.candidates_in(text)) == 80_000
+    assert time.process_time() - began < 5
+
+
+def test_one_label_alone_rejects_nothing(documents, findings):
+    docs = documents(["password=hunter2", None, "password=hunter2"]).withColumn("path", F.lit("x"))  # made up
+    for known in (findings.where("label = 1"), findings.where("label = 0"), findings.limit(0)):
+        found = secret_forest.find_secrets(docs, known).collect()
+        assert sorted((r.doc_id, r.start, r.end, r.score) for r in found) == [(0, 9, 16, None), (2, 9, 16, None)]
+    assert secret_forest.find_secrets(docs.limit(0), findings).count() == 0
