@@ -14,6 +14,7 @@ from referlens.llm import (
     kneser_ney,
     license_templates,
     line_runs,
+    periodic_runs,
     simhash_groups,
     source_mix,
     unigram_counts,
@@ -102,3 +103,25 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents")
     return unigram_counts.count_tokens(docs, unigram_counts.Vocabulary.from_file(path))
+
+
+def _more_periods(a: Column, b: Column) -> Column:
+    """Order of two runs: more periods first, then the earlier start, then the smaller period."""
+    order = F.struct(b["length"] * a["period"] - a["length"] * b["period"], a["start"] - b["start"], a["period"] - b["period"])
+    return F.when(order > F.struct(*[F.lit(0).cast("bigint")] * 3), 1).otherwise(-1)
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """What repeats itself within each text of ``docs`` (``doc_id``, ``text``).
+
+    Per document: the number of runs of six words and four periods at least,
+    the run with the most periods, and checksums of the list of runs and of the
+    text without their repeats.
+    """
+    found = docs.select("doc_id", periodic_runs.find_runs("text").alias("found")).select("doc_id", "found.*")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", F.try_element_at(F.array_sort("runs", _more_periods), F.lit(1))).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(listed, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
