@@ -18,6 +18,7 @@ from referlens.llm import (
     simhash_groups,
     source_mix,
     unigram_counts,
+    warc_archives,
 )
 from referlens.llm.texts import read_table, stored
 
@@ -125,3 +126,8 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
         F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
         F.sha2(F.concat(F.array_join(listed, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every web page is stored in an archive that keeps the same content once."""
+    return warc_archives.archived_pages(spark, read_table(spark, tables_dir, "pages"))
