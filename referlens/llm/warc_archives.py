@@ -268,7 +268,8 @@ def page_records(pages: DataFrame, least_revisit_bytes: int = 1000) -> DataFrame
         "*", F.octet_length("body").alias("size"), F.sha1("body").alias("digest"))
     repeated = sized.where(F.col("size") >= least_revisit_bytes).groupBy("digest", "size").agg(
         F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1 and original is not null")
-    known = sized.join(repeated.drop("copies"), ["digest", "size"], "left").withColumn(
+    # Once stored, its true size is known: where it is small, no content is shuffled for this join.
+    known = sized.join(stored(repeated.drop("copies"), "repeated-pages"), ["digest", "size"], "left").withColumn(
         "revisit", F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original")))
     main, none = _record_id("response", "page_id", "digest"), F.lit(None).cast("string")
     place = F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#\s]*)([^#\s]*)", 2)
