@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from referlens.session import shared_dir
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -40,8 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns ``a``, ``b``).
 
     ``component`` is the smallest node that can be reached. Self-links and
-    links with a null end are ignored.
+    links with a null end are ignored. Every pass ends in a checkpoint, so a
+    lost executor repeats one pass at most.
     """
+    shared_dir(links.sparkSession)
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = links.where("a < b").distinct().checkpoint()
     before = _state(links)

@@ -125,6 +125,16 @@ def filter_referrals(df: DataFrame, spec: ReferralFilter, col: str = "created_at
     return out
 
 
+def passes(spec: ReferralFilter) -> Column:
+    """Whether a row is one that :func:`filter_referrals` keeps, for a view with both bounds; never null."""
+    end = midnight(spec.end + dt.timedelta(days=1)) - F.expr("interval 1 microsecond") if spec.whole_end_day else midnight(spec.end)
+    cond = F.col("created_at").between(midnight(spec.start), end)
+    for facet, values in spec.facet_choices().items():
+        test = in_values(F.col(facet), values)
+        cond = cond if test is None else cond & test
+    return F.coalesce(cond, F.lit(False))
+
+
 def facet_values(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Distinct ``(facet, value)`` pairs over ``df``, null included, in one scan."""
     return unpivot_facets(df, facets).distinct()
@@ -139,3 +149,14 @@ def unpivot_facets(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """``(facet, value)`` rows, one per facet of every row, values as text."""
     cols = [F.col(f).cast("string").alias(f) for f in facets]
     return df.select(*cols).unpivot([], list(facets), "facet", "value")
+
+
+def facet_combination_counts(df: DataFrame) -> DataFrame:
+    """Rows for every combination of facet values, each facet held at one value or left open.
+
+    ``all_statuses``, ``all_valids`` and ``all_sites`` mark the facets left open,
+    which tells them from missing values: both are null.
+    """
+    open_facets = dict(zip(("all_statuses", "all_valids", "all_sites"), FACETS, strict=True))
+    return df.cube(*FACETS).agg(
+        *((F.grouping(facet) == 1).alias(name) for name, facet in open_facets.items()), F.count("*").alias("n_rows"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from referlens.operators.names import close_names
 from referlens.operators.ranking import COUNT, REFERRER, referrer_counts, with_positions
 
 STATE = ("subscription_status", "install_valid", "site_state", "installed_at")
@@ -63,16 +64,29 @@ def _spelling_keys(names: pa.Array) -> pa.Array:
     return pa.array([" ".join(unicodedata.normalize("NFC", n).lower().split()) for n in names.to_pylist()], pa.string())
 
 
-def merge_referrer_spellings(landed: DataFrame) -> DataFrame:
-    """Every spelling of a referrer's name with the referrer's main spelling and joint count.
+def _by_spelling_key(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Referral counts per spelling with its key, and main spelling and joint count per key.
 
-    Spellings are equal in composed form, lower case and with single spaces.
     Rows are counted per spelling first, so only distinct names go to Python;
     Spark has no function for the composed form.
     """
-    counts = referrer_counts(landed)
-    keyed = counts.withColumn("_key", F.arrow_udf(_spelling_keys, "string")(REFERRER))
-    merged = keyed.groupBy("_key").agg(
+    keyed = referrer_counts(landed).withColumn("_key", F.arrow_udf(_spelling_keys, "string")(REFERRER))
+    return keyed, keyed.groupBy("_key").agg(
         F.min(F.struct((-F.col(COUNT)).alias("n"), F.col(REFERRER).alias("name"))).alias("_main"),
         F.sum(COUNT).alias("merged_count"))
+
+
+def merge_referrer_spellings(landed: DataFrame) -> DataFrame:
+    """Every spelling of a referrer's name with the referrer's main spelling and joint count.
+
+    Spellings are equal in composed form, lower case and with single spaces.
+    """
+    keyed, merged = _by_spelling_key(landed)
     return keyed.join(merged, "_key").select(REFERRER, F.col("_main.name").alias("main_name"), COUNT, "merged_count")
+
+
+def misspelt_referrers(landed: DataFrame) -> DataFrame:
+    """Pairs of referrers, spellings merged, whose names are one typing error apart."""
+    _, merged = _by_spelling_key(landed)
+    return close_names(merged.select(
+        F.col("_key").alias("key"), F.col("_main.name").alias("name"), F.col("merged_count").alias("count")))

@@ -49,9 +49,8 @@ def view_windows(views: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def _view_keys(views: DataFrame) -> DataFrame:
-    """One row per view and accepted facet key, with the view's window and wildcard mask."""
-    out = views.select("view_id", "window_start", "window_end", *FACET_LISTS.values())
-    mask = F.lit(0)
+    """One row per view and accepted facet key: the view's other columns, its wildcard mask and the key."""
+    out, mask = views, F.lit(0)
     for bit, (facet, lst) in enumerate(FACET_LISTS.items()):
         wildcard = F.col(lst).isNull() | (F.size(F.col(lst)) == 0)
         mask = mask + F.when(wildcard, F.lit(1 << bit)).otherwise(F.lit(0))
@@ -63,6 +62,27 @@ def _view_keys(views: DataFrame) -> DataFrame:
     return out.drop(*FACET_LISTS.values())
 
 
+def _probed(rows: DataFrame, keys: DataFrame, masks: list[int], on: list[str]) -> DataFrame:
+    """``rows`` joined with the view ``keys`` whose facets they meet, and which agree in the columns ``on``."""
+    probes = rows.withColumn("_mask", F.explode(F.array(*[F.lit(m) for m in sorted(masks)]).cast("array<int>")))
+    for bit, facet in enumerate(FACET_LISTS):
+        held = F.when((F.col("_mask").bitwiseAND(1 << bit)) != 0, F.lit(None).cast("string")).otherwise(F.col(facet))
+        probes = probes.withColumn(f"_p_{facet}", held)
+    cond = [probes[c] == keys[c] for c in ("_mask", *on)]
+    cond += [probes[f"_p_{f}"].eqNullSafe(keys[f"_k_{f}"]) for f in FACET_LISTS]
+    return probes.join(keys, cond).drop(*(keys[c] for c in ("_mask", *on)))
+
+
+def facet_matches(views: DataFrame, rows: DataFrame, on: list[str], columns: list[str]) -> DataFrame:
+    """``view_id`` plus ``columns`` of every row, once per view whose facet lists it meets.
+
+    View and row must also agree in the columns ``on``.
+    """
+    keys = _view_keys(views.select("view_id", *FACET_LISTS.values(), *on))
+    masks = keys.agg(F.collect_set("_mask")).first()[0]
+    return _probed(rows.select(*dict.fromkeys([*columns, *on, *FACET_LISTS])), keys, masks, on).select("view_id", *columns)
+
+
 def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``view_id`` plus ``columns`` of every landed row, once per view it matches.
 
@@ -72,7 +92,7 @@ def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None
     left to the planner, which knows their size.
     """
     columns = [c for c in landed.columns if c != CREATED_MONTH] if columns is None else columns
-    keys = _view_keys(_windows(views, landed))
+    keys = _view_keys(_windows(views, landed).select("view_id", "window_start", "window_end", *FACET_LISTS.values()))
     # At most eight wildcard masks exist; only those in use are probed. The
     # span of all windows prunes the month folders of a stored landed table.
     masks, first, last = keys.agg(F.collect_set("_mask"), F.min("window_start"), F.max("window_end")).first()
@@ -80,19 +100,10 @@ def view_matches(views: DataFrame, landed: DataFrame, columns: list[str] | None
         months = (F.lit(day.date().replace(day=1).isoformat()).cast("date") for day in (first, last))
         landed = landed.filter(F.col(CREATED_MONTH).between(*months))
     needed = list(dict.fromkeys([*columns, "created_at", *FACET_LISTS]))
-    probes = landed.select(*needed).withColumn(
-        "_mask", F.explode(F.array(*[F.lit(m) for m in sorted(masks)]).cast("array<int>")))
-    for bit, facet in enumerate(FACET_LISTS):
-        probes = probes.withColumn(
-            f"_p_{facet}",
-            F.when((F.col("_mask").bitwiseAND(1 << bit)) != 0, F.lit(None).cast("string")).otherwise(F.col(facet)),
-        )
-    cond = [probes["_mask"] == keys["_mask"]]
-    cond += [probes[f"_p_{f}"].eqNullSafe(keys[f"_k_{f}"]) for f in FACET_LISTS]
     return (
-        probes.join(keys, cond)
+        _probed(landed.select(*needed), keys, masks, [])
         .filter(F.col("created_at").between(F.col("window_start"), F.col("window_end")))
-        .select("view_id", *[probes[c] for c in columns])
+        .select("view_id", *columns)
     )
 
 

@@ -43,7 +43,7 @@ def current_rows(spark: SparkSession, out_dir: str, schema: T.StructType, keys:
     return newest.select(*keys, "_v.*")
 
 
-def _require_bounds(view: ReferralFilter) -> None:
+def require_bounds(view: ReferralFilter) -> None:
     if view.start is None or view.end is None:
         raise ValueError("a streaming view needs both window bounds: the data's bounds keep moving")
 
@@ -53,7 +53,7 @@ def start_referrer_counts(
     available_now: bool = True, wait: bool = True,
 ) -> StreamingQuery:
     """Keeps per-referrer counts of the rows passing ``view`` up to date."""
-    _require_bounds(view)
+    require_bounds(view)
     rows = filters.filter_referrals(landed_stream(spark, landed_dir), view)
     return _start(ranking.referrer_counts(rows), out_dir, checkpoint_dir, available_now, wait)
 

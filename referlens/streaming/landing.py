@@ -52,6 +52,17 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(folder).drop(BATCH_COLUMN)
 
 
+def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of the latest batch folder, for tables that every batch writes whole."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{BATCH_COLUMN}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    batches = [int(status.getPath().getName().partition("=")[2]) for status in found]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={max(batches)}")
+
+
 def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Export rows of the Parquet files arriving in ``source_dir``, oldest first."""
     reader = spark.readStream.schema(EXPORT_SCHEMA)
