@@ -76,10 +76,11 @@ class _Writer(DataSourceArrowWriter):
         self.group_col = options.get("group_col")
         self.marker_col = options.get("marker_col")
         self.report = options.get("report")
+        self.as_cells = options.get("as_cells") == "true"
         headers = json.loads(options.get("headers", "{}"))
         skip = {self.group_col, self.marker_col}
         self.fields = [f for f in schema.fields if f.name not in skip]
-        self.headers = [headers.get(f.name, f.name) for f in self.fields]
+        self.headers = headers if self.as_cells else [headers.get(f.name, f.name) for f in self.fields]
         self.staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
 
     # -- executors ---------------------------------------------------------
@@ -109,7 +110,8 @@ class _Writer(DataSourceArrowWriter):
             arr = arr.cast(pa.int64())
         elif kind == "days":
             arr = arr.cast(pa.int32())
-        elif kind == "text" and not pa.types.is_string(arr.type) and not pa.types.is_large_string(arr.type):
+        elif kind == "text" and not pa.types.is_nested(arr.type) and not pa.types.is_string(arr.type) and (
+                not pa.types.is_large_string(arr.type)):
             arr = arr.cast(pa.string())
         return arr.to_pylist()
 
@@ -153,12 +155,21 @@ class _Writer(DataSourceArrowWriter):
             for i in range(batch.num_rows):
                 group = self._group_folder(gvals[i]) if gvals is not None else ""
                 groups.setdefault(group, 0)
+                if self.as_cells and marks is not None and marks[i]:
+                    named = {c["place"]: c["text"] for c in cols[0][i]}
+                    self.headers = [named.get(place, "") for place in range(1, max(named) + 1)]
+                    start(group)
+                    groups[group] += 1  # the group has its workbook, even if no row follows
+                    continue
                 if marks is not None and marks[i]:
                     continue
                 if writer is None or group != open_group or writer.rows >= self.max_rows:
                     start(group)
                 cells = []
-                for c, (kind, style) in enumerate(encoders):
+                if self.as_cells:
+                    placed = sorted((c["place"], c["text"]) for c in cols[0][i])
+                    cells = [fmt.text_cell(writer.ref(place - 1), text) for place, text in placed]
+                for c, (kind, style) in enumerate(() if self.as_cells else encoders):
                     v = cols[c][i]
                     if v is None:
                         continue
@@ -288,6 +299,23 @@ def write_workbooks(
     writer.save()
 
 
+def write_sheet_rows(rows: DataFrame, path: str, headers: list[str] | None = None) -> None:
+    """Writes text cells as workbooks whose columns need not be known as columns of ``rows``.
+
+    ``rows`` holds one sheet row each: ``cells``, an array of (``place``,
+    ``text``) with places from 1. With ``headers`` all workbooks have these
+    columns. Without, ``rows`` also has ``workbook`` and ``source_row``: each
+    workbook gets a file of its own, and its row 1 holds its headers.
+    """
+    register(rows.sparkSession)
+    writer = (rows.select("cells") if headers is not None else rows.repartition("workbook").sortWithinPartitions(
+        "workbook", "source_row").select("cells", "workbook", (F.col("source_row") == 1).alias("_head")))
+    options = {"path": path, "as_cells": "true", "headers": json.dumps(headers or [])}
+    if headers is None:
+        options |= {"group_col": "workbook", "marker_col": "_head"}
+    writer.write.format(FORMAT).mode("append").options(**options).save()
+
+
 def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
     """Stored cells of every ``.xlsx`` file under ``path`` (``CELL_SCHEMA``).
 
