@@ -40,12 +40,19 @@ def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_exports(spark, table_path(tables_dir, "referral_rows"))
 
 
+def _rejected_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected export files with their bad-cell counts, stored once."""
+    return derived_table(spark, "rejected-exports", table_path(tables_dir, "referral_rows"),
+                         lambda: check_dates_by_file(spark, tables_dir).filter("rejected"))
+
+
 def _landed(spark: SparkSession, tables_dir: str, store: bool) -> DataFrame:
     def build() -> DataFrame:
         # REBALANCE shuffles by month and lets adaptive execution split a
         # large month into advisory-size tasks and merge small ones, so the
         # files per month stay few and bounded without a sampling pass.
-        landed = exports.land(raw_exports(spark, tables_dir))
+        rejected = _rejected_exports(spark, tables_dir) if store else None
+        landed = exports.land(raw_exports(spark, tables_dir), rejected)
         month = F.trunc(F.col("created_at").cast("date"), "month")
         landed = landed.withColumn(CREATED_MONTH, month)
         return landed.hint("rebalance", CREATED_MONTH).sortWithinPartitions(
@@ -86,8 +93,6 @@ def land_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad-cell counts. Both are kept for later jobs and applications and written
     anew only when the export files have changed.
     """
-    derived_table(spark, "rejected-exports", table_path(tables_dir, "referral_rows"),
-                  lambda: check_dates_by_file(spark, tables_dir).filter("rejected"))
     return _landed(spark, tables_dir, store=True).drop(CREATED_MONTH)
 
 

@@ -6,6 +6,7 @@ setting; nothing is ever written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 #: To be raised with every change of what stored tables hold, so that older ones are not read.
-STORED_FORMAT = 2
+STORED_FORMAT = 3
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -82,10 +83,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    path = sc._jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
-    out.write(packed.getvalue())
-    out.close()
+    _write_bytes(spark, target, packed.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
@@ -101,16 +99,21 @@ def spread_scan(df):
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path``: their names, total size and the folder's time."""
+    """Identity of the files under ``path``: each one's name, size and time of change. Starts no Spark job."""
     import hashlib
+    import re
 
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size, time = fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    names = sorted(reader.load(path).inputFiles())
-    return hashlib.sha256("\n".join([path, str(size), str(time), *names]).encode()).hexdigest()[:24]
+    folders, found = [path], []
+    while folders:
+        p = jvm.org.apache.hadoop.fs.Path(folders.pop())
+        statuses = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+        # The listing as one text: one call for a whole folder, however many files it holds.
+        text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(statuses).toString()
+        entries = re.split(r"(?<=\}), ", re.sub(r"access_time=\d+", "", text).partition("(")[2])
+        found += entries
+        folders += [m[1] for e in entries if (m := re.search(r"path=(.*?); isDirectory=true", e))]
+    return hashlib.sha256("\n".join([path, *sorted(found)]).encode()).hexdigest()[:24]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -118,6 +121,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+#: Beside a published table's files; Spark's readers overlook names with a leading underscore.
+SCHEMA_FILE = "_schema.json"
+
+
+def _write_bytes(spark: SparkSession, target: str, data: bytes) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    out.write(data)
+    out.close()
+
+
+def read_published(spark: SparkSession, path: str):
+    """A table written by :func:`publish`, by the schema stored with it: nothing is inferred from its files."""
+    from pyspark.sql.types import StructType
+
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
+
+
 def publish(df, path: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as Parquet and makes it visible under ``path`` in one step.
 
@@ -131,6 +157,7 @@ def publish(df, path: str, partition_by: list[str] | None = None) -> None:
     hidden = f"{parent}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
     df.write.partitionBy(*(partition_by or [])).parquet(hidden)
     jvm = spark.sparkContext._jvm
+    _write_bytes(spark, f"{hidden}/{SCHEMA_FILE}", df.schema.json().encode())
     source, target = jvm.org.apache.hadoop.fs.Path(hidden), jvm.org.apache.hadoop.fs.Path(path)
     fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(target) and not fs.rename(source, target):
@@ -149,12 +176,13 @@ def derived_table(spark: SparkSession, purpose: str, source_path: str, build,
     ``build()`` returns the DataFrame to store. It is kept in the shared
     folder, where later applications find it as well; changed input files lead
     to a new table. With ``build_missing`` false nothing is written: without a
-    stored table the result is ``build()`` itself.
+    stored table the result is ``build()`` itself. Where the table is stored,
+    ``build`` is not called and the source files are not opened.
     """
     path = derived_path(spark, purpose, source_path)
-    built = build()
     if not exists(spark, path):
+        built = build()
         if not build_missing:
             return built
         publish(built, path, partition_by)
-    return spark.read.schema(built.schema).parquet(path)
+    return read_published(spark, path)

@@ -86,15 +86,18 @@ def rejected_files(raw: DataFrame) -> DataFrame:
     )
 
 
-def land(raw: DataFrame) -> DataFrame:
+def land(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Landed rows: typed rows of every export file that holds no malformed date.
 
+    ``rejected`` may pass the stored list of rejected files (``source_file``),
+    so that they are not looked for again.
+
     Repeated rows are kept. The rejected-file list is small next to the rows,
     and the anti join lets adaptive execution broadcast it when its measured
     size allows, else it falls back to a shuffled join on ``source_file``.
     """
     typed = type_rows(raw)
-    landed = typed.join(rejected_files(raw), on="source_file", how="left_anti")
+    landed = typed.join(rejected_files(raw) if rejected is None else rejected.select("source_file"), on="source_file", how="left_anti")
     return landed.select(*typed.columns)
 
 
@@ -111,7 +114,8 @@ def land_exports(
     from referlens.operators.quality import check_dates_by_file
 
     raw = read_exports(spark, source_path)
-    check_dates_by_file(raw).filter("rejected").write.parquet(rejected_path)
-    landed = land(raw)
+    rejected = check_dates_by_file(raw).filter("rejected")
+    rejected.write.parquet(rejected_path)
+    landed = land(raw, spark.read.schema(rejected.schema).parquet(rejected_path))
     landed.write.parquet(landed_path)
     return spark.read.schema(landed.schema).parquet(landed_path)
