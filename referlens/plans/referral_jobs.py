@@ -11,7 +11,6 @@ surveyed, ranked among referrers with 2, 3 or 5 referrals.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -293,8 +292,8 @@ def ingest_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> Da
     step. Workbooks are named by their path below ``folder``.
     """
     cells = workbook_files.read_workbook_cells(spark, folder)
-    below = F.regexp_replace("workbook", "^.*?" + re.escape(mounted_or_uri(folder)) + "/+", "")
-    decoded = workbook_cells.decode_cells(cells.withColumn("workbook", below))
+    decoded = workbook_cells.decode_cells(
+        cells.withColumn("workbook", workbook_files.path_below("workbook", folder)))
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{out_dir}/{name}")
@@ -306,11 +305,6 @@ def ingest_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> Da
     return written(workbook_cells.ingest_cells(decoded, headers, rejected), "rows")
 
 
-def mounted_or_uri(folder: str) -> str:
-    """``folder`` without the scheme that a listing may spell in another way."""
-    return re.sub(r"^[a-z0-9]+:/*", "/", folder).rstrip("/")
-
-
 # -- saved views -----------------------------------------------------------
 
 def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,8 +387,9 @@ def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     nothing still gets a header-only workbook.
     """
     folder = run_dir(spark, "export-views")
-    saved, matches = _view_matches(spark, tables_dir, LANDED_COLUMNS)
-    markers = saved.select("view_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA.fields])
+    columns = landed_rows(spark, tables_dir).schema
+    saved, matches = _view_matches(spark, tables_dir, columns.names)
+    markers = saved.select("view_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in columns.fields])
     rows = (
         matches.withColumn("_marker", F.lit(False))
         .unionByName(markers.withColumn("_marker", F.lit(True)))

@@ -21,15 +21,19 @@ _CREATED = EXPORT_COLUMNS["created_at"]
 _INSTALLED = EXPORT_COLUMNS["installed_at"]
 
 
+def with_extra_columns(spark: SparkSession, path: str, known: T.StructType, apart: str = "") -> T.StructType:
+    """``known``, followed by all other columns that the Parquet files under ``path`` hold, but for ``apart``."""
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    return T.StructType([*known.fields, *(f for f in found.fields if f.name not in (*known.names, apart))])
+
+
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Exported sheet rows under ``path`` (Parquet).
 
     The known columns are read with their declared types; any other column
     that the files hold comes after them.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    extra = [f for f in found.fields if f.name not in EXPORT_SCHEMA.fieldNames()]
-    return spread_scan(spark.read.schema(T.StructType([*EXPORT_SCHEMA.fields, *extra])).parquet(path))
+    return spread_scan(spark.read.schema(with_extra_columns(spark, path, EXPORT_SCHEMA)).parquet(path))
 
 
 def _canonical_exprs(raw: DataFrame) -> list[Column]:

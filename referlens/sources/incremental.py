@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from referlens.operators.quality import check_dates_by_file
 from referlens.schema import LANDED_SCHEMA
-from referlens.sources.exports import land
+from referlens.sources.exports import land, with_extra_columns
 
 RUN = "run"
 
@@ -89,9 +89,10 @@ def land_new_exports(spark: SparkSession, raw: DataFrame, table_dir: str) -> str
 
 
 def read_landed_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Landed rows of committed runs."""
+    """Landed rows of committed runs, with every column that some export has."""
     runs = committed_runs(spark, table_dir)
-    rows = _log(spark, table_dir, "rows", LANDED_SCHEMA)
+    schema = with_extra_columns(spark, f"{table_dir.rstrip('/')}/rows", LANDED_SCHEMA, apart=RUN) if runs else LANDED_SCHEMA
+    rows = _log(spark, table_dir, "rows", schema)
     return rows.filter(F.col(RUN).isin(runs)).drop(RUN)
 
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
@@ -347,6 +348,18 @@ def workbook_cell_stream(spark: SparkSession, path: str, files_per_batch: int |
     return cells_of_files(reader.load(path))
 
 
+def path_below(column: str, folder: str) -> Column:
+    """A file's path below ``folder``, however the listing spells the folder's scheme."""
+    plain = re.sub(r"^[a-z0-9]+:/*", "/", folder).rstrip("/")
+    return F.regexp_replace(column, "^.*?" + re.escape(plain) + "/+", "")
+
+
+def uploaded_cell_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`workbook_cell_stream`, each workbook named by its path below ``folder``."""
+    cells = workbook_cell_stream(spark, folder, files_per_batch)
+    return cells.withColumn("workbook", path_below("workbook", folder))
+
+
 def cells_of_files(files: DataFrame) -> DataFrame:
     """Decodes ``binaryFile`` rows (``path``, ``content``) into stored cells, one task per file batch."""
     files = files.select("path", "content")

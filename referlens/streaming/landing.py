@@ -25,7 +25,7 @@ from referlens.operators.quality import check_dates_by_file
 from referlens.schema import CELL_SCHEMA, EXPORT_SCHEMA, LANDED_SCHEMA, WORKBOOK_ROW_SCHEMA
 from referlens.session import exists, publish
 from referlens.sources import workbook_cells
-from referlens.sources.exports import land
+from referlens.sources.exports import land, with_extra_columns
 
 BATCH_COLUMN = "batch"
 DECODED_SCHEMA = "workbook string, row_num int, col_num int, text string"
@@ -64,8 +64,12 @@ def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) ->
 
 
 def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Export rows of the Parquet files arriving in ``source_dir``, oldest first."""
-    reader = spark.readStream.schema(EXPORT_SCHEMA)
+    """Export rows of the Parquet files arriving in ``source_dir``, oldest first.
+
+    Columns beyond the known ones are those of the files present when the
+    stream starts; a restart picks up new ones.
+    """
+    reader = spark.readStream.schema(with_extra_columns(spark, source_dir, EXPORT_SCHEMA))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
@@ -119,7 +123,10 @@ def start_export_landing(
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return read_batches(spark, landed_dir, LANDED_SCHEMA)
+    """The landed rows with every column that some export has."""
+    if not exists(spark, landed_dir):
+        return read_batches(spark, landed_dir, LANDED_SCHEMA)
+    return read_batches(spark, landed_dir, with_extra_columns(spark, landed_dir, LANDED_SCHEMA, apart=BATCH_COLUMN))
 
 
 def start_workbook_landing(
