@@ -138,11 +138,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents whose id names their near-duplicate group, columns unchanged.
+    """The document with the smallest id of each near-duplicate group, columns unchanged.
 
-    Rows with a null id belong to no group and stay. Rows that repeat an id
-    are not told apart and stay or go together.
+    Rows with a null id belong to no group and stay. Rows that repeat an id with
+    another text are documents of their own: each stays or goes with its own
+    group. Rows equal in id and text stay or go together.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    own = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicate_groups(
+        docs.where("doc_id is not null").select(own.alias("doc_id"), "text"), shingle_words, max_distance)
+    dropped = groups.where("doc_id <> component_id").select("doc_id.*").distinct()
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text"])
+    return docs.join(dropped, same, "left_anti").select(docs.columns)
