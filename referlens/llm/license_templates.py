@@ -130,8 +130,11 @@ def scan(text: bytes, automata: dict[bytes, list[Automaton]], phrases: dict[byte
         at = joined.find(phrase)
         if at >= 0:
             named.add(label)
+        word = counted = 0
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            word += joined.count(b" ", counted, at)
+            counted = at
+            places.append(word)
             at = joined.find(phrase, at + 1)
     found, accepted = set(), 0
     for first in automata.keys() & set(words):

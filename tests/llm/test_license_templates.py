@@ -1,5 +1,8 @@
+import time
+
 import pytest
 
+from referlens.llm import license_templates
 from referlens.llm.license_templates import Automaton, find_licenses, license_words
 
 
@@ -37,3 +40,11 @@ def test_documents(documents):
         (2, 0, None, None, "", "", 0.0),
     ]
     assert find_licenses(documents([])).count() == 0
+
+
+def test_long_texts_take_linear_time():
+    phrases = {b" mit license ": "mit"}
+    began = time.process_time()
+    found = license_templates.scan(b"MIT license. " * 200_000, {}, phrases)
+    assert found[:4] == (400_000, 200_000, 0, 399_998)
+    assert time.process_time() - began < 5
