@@ -80,17 +80,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
-def _with_domain(docs: DataFrame) -> DataFrame:
-    """Adds ``domain``: briefs, articles or long reads, by length."""
-    size = F.length("text")
-    return docs.withColumn("domain", F.when(size < 500, "brief").when(size < 10_000, "article").otherwise("long_read"))
-
-
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed to the production weights, with ``epochs`` per document."""
-    docs = _with_domain(docs)
-    sizes = stored(docs.select("doc_id", *MIX_LEVELS, source_mix.count_words("text").alias("n_tokens")), "token-counts")
-    return source_mix.apply_mix(docs, source_mix.plan_mix(sizes, MIX_LEVELS, MIX_WEIGHTS), MIX_LEVELS)
+    """``docs`` mixed to the production weights, with ``epochs`` per document.
+
+    The ``domain`` of a text is its length class: brief, article or long read.
+    It is returned, unless ``docs`` have a column of this name: that one stays.
+    """
+    domain, lang, source = MIX_LEVELS
+    own = domain in docs.columns
+    while domain in docs.columns:
+        domain = f"_{domain}"
+    size = F.length("text")
+    docs = docs.withColumn(domain, F.when(size < 500, "brief").when(size < 10_000, "article").otherwise("long_read"))
+    levels = (domain, lang, source)
+    sizes = stored(docs.select("doc_id", *levels, source_mix.count_words("text").alias("n_tokens")), "token-counts")
+    mixed = source_mix.apply_mix(docs, source_mix.plan_mix(sizes, levels, MIX_WEIGHTS), levels)
+    return mixed.drop(domain) if own else mixed
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

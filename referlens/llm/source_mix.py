@@ -66,9 +66,9 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Sequence[Map
         *(c for c in leaves.columns if c != "path"), F.coalesce("budget", F.lit(0.0)).alias("allotted"))
 
 
-def _order(seed: int, epoch: str) -> Column:
+def _order(seed: int, epoch: str, doc_id: str = "doc_id") -> Column:
     """Random place of a document in an epoch; smaller comes first."""
-    return F.xxhash64(F.lit(seed), F.col(epoch), F.col("doc_id"))
+    return F.xxhash64(F.lit(seed), F.col(epoch), F.col(doc_id))
 
 
 def plan_mix(sizes: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, float]],
@@ -111,10 +111,11 @@ def apply_mix(docs: DataFrame, mix: DataFrame, levels: Sequence[str], seed: int
     """The chosen documents with ``epochs``, how many times each is to be read (1 or more).
 
     Documents whose leaf has no tokens are not chosen. Rows that repeat an id
-    are chosen together. Columns of ``docs`` pass through.
+    are chosen together. Columns of ``docs`` pass through, whatever their names;
+    only one called ``epochs`` is replaced.
     """
-    columns = [c for c in docs.columns if c != "epochs"]
-    joined = docs.select(*columns, _path(levels).alias("mix_path")).join(
-        mix.select(F.col("path").alias("mix_path"), F.col("epochs").alias("whole_epochs"), "last"), "mix_path")
-    extra = F.coalesce((_order(seed, "whole_epochs") <= F.col("last")).cast("int"), F.lit(0))
-    return joined.select(*columns, (F.col("whole_epochs") + extra).alias("epochs")).where("epochs > 0")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "epochs")).alias("row")
+    joined = docs.select(row, _path(levels).alias("path")).join(
+        mix.select("path", F.col("epochs").alias("whole_epochs"), "last"), "path")
+    extra = F.coalesce((_order(seed, "whole_epochs", "row.doc_id") <= F.col("last")).cast("int"), F.lit(0))
+    return joined.select("row.*", (F.col("whole_epochs") + extra).alias("epochs")).where("epochs > 0")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from referlens.llm import source_mix
+from referlens.llm import corpus_queries, source_mix
 
 
 def test_shortages_go_to_siblings_first(spark):
@@ -26,12 +26,13 @@ def test_weight_zero_gets_nothing(spark):
 def test_documents(documents):
     docs = documents([(i, "word " * (1 + i % 7)) for i in range(900)] + [(None, "a b"), (5000, None), (5001, ""), (3, "word " * 4)])
     docs = docs.withColumn("source", F.when(F.col("doc_id") % 10 > 0, F.lit("big")).when(F.col("doc_id").isNotNull(), F.lit("small")))
-    docs = docs.withColumn("epochs", F.lit("clash")).withColumn("path", F.lit("clash"))
+    clashes = ["path", "last", "whole_epochs", "row"]
+    docs = docs.withColumns({c: F.lit("clash") for c in ["epochs", *clashes]})
     sizes = docs.select("doc_id", "source", source_mix.count_words("text").alias("n_tokens"))
     weights = ({"big": 1, "small": 1},)
     mix = source_mix.plan_mix(sizes, ("source",), weights, budget_share=0.5, max_epochs=4)
     chosen = source_mix.apply_mix(docs, mix, ("source",))
-    assert chosen.columns == ["doc_id", "text", "source", "path", "epochs"]
+    assert chosen.columns == ["doc_id", "text", "source", *clashes, "epochs"]
     total = sizes.agg(F.sum("n_tokens")).first()[0]
     read = {r.source: r.n for r in chosen.groupBy("source").agg(F.sum(F.col("epochs") * source_mix.count_words("text")).alias("n")).collect()}
     assert read[None] == 8  # all that two words can give in four epochs
@@ -45,3 +46,9 @@ def test_empty_table(documents):
     docs = documents([]).withColumn("source", F.lit("x"))
     mix = source_mix.plan_mix(docs.select("doc_id", "source", F.lit(1).alias("n_tokens")), ("source",), ({},))
     assert source_mix.apply_mix(docs, mix, ("source",)).count() == 0
+
+
+def test_a_domain_of_their_own_stays(documents):
+    docs = documents(["a b c", "d " * 400]).withColumns({"lang": F.lit("en"), "source": F.lit("x"), "domain": F.lit("own")})
+    assert {r.domain for r in corpus_queries.mix_documents(docs).collect()} == {"own"}
+    assert "domain" in corpus_queries.mix_documents(docs.drop("domain")).columns
