@@ -97,23 +97,27 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fits on a bounded sample of ``labels`` (``doc_id``, ``label`` 0 or 1) and their texts.
 
     Rows with any other label, or without a text, are left out. The sample is
-    the smallest ids by hash, so it is the same on every run. If one label is
+    the smallest ids by hash, so it is the same on every run, and repeated rows
+    change nothing: an id counts once, with its lowest label and first text. Of a
+    long text the dictionaries see an excerpt from a random place. If one label is
     missing the score is the share of good labels (one half without labels).
     """
-    known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    known = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     order = F.xxhash64("doc_id")
     half = F.pmod(order, F.lit(2))
     picks = [known.where((half == 0) & (F.col("label") == q)).orderBy(order).limit(DICTIONARY_TEXTS)
              .withColumn("use", F.lit("dictionary")) for q in (0, 1)]
     curve = known.where(half == 1).orderBy(order).limit(CURVE_TEXTS).withColumn("use", F.lit("curve"))
     # At most 2 * DICTIONARY_TEXTS + CURVE_TEXTS short rows, so a broadcast is safe.
-    sample = F.broadcast(picks[0].union(picks[1]).union(curve).dropDuplicates(["doc_id"]))
-    texts = docs.select("doc_id", "text").where("text <> ''").join(sample, "doc_id")
+    sample = F.broadcast(picks[0].union(picks[1]).union(curve))
+    texts = docs.select("doc_id", "text").where("text <> ''").join(sample, "doc_id").groupBy("doc_id", "label", "use").agg(
+        F.min("text").alias("text"))
 
+    content, start = F.col("text").cast("binary"), F.pmod(order, F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1)
     excerpts = (
         texts.where("use = 'dictionary'")
-        .select("label", F.substring(F.col("text").cast("binary"), 1, EXCERPT_BYTES).alias("excerpt"))
-        .orderBy("label", F.xxhash64("excerpt")).limit(2 * DICTIONARY_TEXTS).collect()
+        .select("label", F.substring(content, start.cast("int") + 1, F.lit(EXCERPT_BYTES)).alias("excerpt"))
+        .orderBy("label", F.xxhash64("excerpt")).collect()
     )
     bad, good = (_build_dictionary([bytes(r.excerpt) for r in excerpts if r.label == q], DICTIONARY_BYTES) for q in (0, 1))
     none = np.zeros(0)
@@ -123,7 +127,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
         return pa.StructArray.from_arrays([pa.array(x) for x in unfitted.sizes(text_bytes(column))], ["n", "bad", "good"])
 
     sizes = texts.where("use = 'curve'").select("label", F.arrow_udf(measure, _SIZES)("text").alias("s"))
-    rows = sizes.select("label", "s.*").limit(CURVE_TEXTS).toPandas()
+    rows = sizes.select("label", "s.*").orderBy("n", "bad", "good", "label").toPandas()
     y = rows["label"].to_numpy(float)
     x = _features(rows["n"].to_numpy(), rows["bad"].to_numpy(), rows["good"].to_numpy())
     prior = float(y.mean()) if len(y) else 0.5

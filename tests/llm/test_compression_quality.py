@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from referlens.llm import compression_quality
 from referlens.llm.compression_quality import fit_quality_model, quality_score
 
 
@@ -50,3 +51,11 @@ def test_long_texts_score_like_short_ones(documents, spark):
     _, bad, good = model.sizes([long[1][:4096], long[3]])
     gain = (bad - good) / bad
     assert gain[1] == pytest.approx(gain[0], rel=0.3)
+
+
+def test_repeated_rows_change_nothing(corpus, documents, monkeypatch):
+    monkeypatch.setattr(compression_quality, "DICTIONARY_TEXTS", 60)
+    docs, labels = corpus
+    models = [fit_quality_model(d, known) for d, known in ((docs, labels), (docs.union(docs), labels.union(labels)))]
+    texts = [b"The old stone house", b"RIVER!!$ HOUSE!!%", b"light " * 9000]
+    assert models[0].good and list(models[1].score(texts)) == pytest.approx(list(models[0].score(texts)), abs=1e-9)
