@@ -36,6 +36,8 @@ from referlens.session import mounted_path, run_dir
 #: Text bytes whose bigrams make one array, and entries a task sums before it hands them on.
 SHARD_BYTES = 24 << 20
 TALLY_ENTRIES = 1 << 22
+#: Arrays that a worker keeps mapped at a time; each takes one open file.
+OPEN_ARRAYS = 256
 _BLOCK = "shard int, keys binary, counts binary"
 _SUMMARY = "shard int, entries long, total long, n1 long, n2 long, n3 long, n4 long"
 _WORD_STATS = [("follows", "<i8"), ("total", "<i8"), ("once", "<i8"), ("twice", "<i8"), ("more", "<i8")]
@@ -115,6 +117,8 @@ class _Arrays:
     def column(self, name: str, shard: int) -> np.ndarray | None:
         opened = self.__dict__.setdefault("opened", {})
         if (name, shard) not in opened:
+            if len(opened) >= OPEN_ARRAYS:
+                del opened[next(iter(opened))]  # the one opened first; its pages stay in the system's cache
             path = f"{self.folder}/{name}-{shard:06d}.npy"
             opened[name, shard] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return opened[name, shard]

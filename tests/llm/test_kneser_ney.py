@@ -1,5 +1,6 @@
 import math
 import random
+import resource
 from collections import Counter
 
 import numpy as np
@@ -88,3 +89,18 @@ def test_pieces_do_not_change_tokens(monkeypatch):
 def test_spread_can_be_undone():
     keys = np.random.default_rng(1).integers(0, 1 << 64, 1000, np.uint64)
     assert (token_hashes.gather(token_hashes.spread(keys)) == keys).all()
+
+
+def test_arrays_outnumber_open_files(tmp_path):
+    bits = 11
+    arrays = kneser_ney._Arrays(str(tmp_path), "words", bits)
+    keys = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    for shard, key in enumerate(keys):
+        kneser_ney._save(str(tmp_path), "words", shard, np.array([key]))
+    usual = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (min(1024, usual[1]), usual[1]))
+    try:
+        for _ in range(2):
+            assert all(there.all() for _, _, _, there in arrays.find(keys))
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, usual)
