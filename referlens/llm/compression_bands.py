@@ -20,21 +20,33 @@ from pyspark.sql import functions as F
 from referlens.llm.texts import text_bytes
 
 #: (from this many bytes, lowest ratio, highest ratio) of compressed to plain
-#: size at zstandard level 3; shorter texts have no limits. The highest ratios
-#: lie just under what base64 reaches anywhere in the band: prose in other
+#: size at zstandard level 3; shorter texts have no limits. The lowest ratios lie
+#: just under those of 15,000 texts labelled good (all but one in a thousand of
+#: each length; longer ones than 64 KB were not among them and get more room). The
+#: highest lie just under what base64 reaches anywhere in the band: prose in other
 #: scripts comes closer to it than prose in Latin letters.
 RATIO_LIMITS = (
-    (128, 0.45, 0.97),
-    (160, 0.45, 0.94),
-    (192, 0.45, 0.90),
-    (256, 0.42, 0.87),
-    (384, 0.42, 0.83),
-    (512, 0.36, 0.80),
-    (768, 0.36, 0.78),
-    (1024, 0.28, 0.76),
-    (2048, 0.28, 0.75),
-    (4096, 0.22, 0.745),
-    (16384, 0.18, 0.745),
+    (128, 0.70, 0.97),
+    (160, 0.67, 0.94),
+    (192, 0.61, 0.90),
+    (256, 0.57, 0.87),
+    (384, 0.55, 0.83),
+    (512, 0.51, 0.80),
+    (768, 0.48, 0.78),
+    (1024, 0.465, 0.76),
+    (1536, 0.455, 0.76),
+    (2048, 0.445, 0.75),
+    (3072, 0.435, 0.75),
+    (4096, 0.425, 0.745),
+    (6144, 0.415, 0.745),
+    (8192, 0.405, 0.745),
+    (12288, 0.40, 0.745),
+    (16384, 0.395, 0.745),
+    (24576, 0.39, 0.745),
+    (32768, 0.38, 0.745),
+    (65536, 0.355, 0.745),
+    (131072, 0.30, 0.745),
+    (1048576, 0.20, 0.745),
 )
 CHUNK_BYTES = 2048
 #: Largest share of a text's bytes that may lie in chunks outside their limits.
