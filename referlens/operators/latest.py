@@ -30,12 +30,22 @@ def latest_rows(landed: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = KEY) -> DataFrame:
-    """Upsert ``incoming`` exports into ``current`` by ``key``; the later export wins.
+    """Upsert ``incoming`` exports into ``current`` (one row per ``key``); the later export wins.
 
     Applying exports one by one in any order gives the same table as
-    :func:`latest_rows` over all of them.
+    :func:`latest_rows` over all of them. Only the incoming rows are searched
+    for the latest state; where they are few, the current table isn't shuffled.
     """
-    return latest_rows(current.unionByName(incoming), key)
+    export = F.struct("exported_at", "source_file")
+    new = latest_rows(incoming, key)
+
+    def not_later(rows: DataFrame, others: DataFrame, own_wins: bool) -> DataFrame:
+        """``rows`` without those that ``others`` hold from a later export (or the same, unless ``own_wins``)."""
+        named = others.select(F.col(key).alias("_key"), export.alias("_export"))
+        later = F.col("_export") > export if own_wins else F.col("_export") >= export
+        return rows.join(named, F.col(key).eqNullSafe(F.col("_key")) & later, "left_anti")
+
+    return not_later(current, new, True).unionByName(not_later(new, current, False))
 
 
 VERSION = "version"
