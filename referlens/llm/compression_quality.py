@@ -127,7 +127,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
         return pa.StructArray.from_arrays([pa.array(x) for x in unfitted.sizes(text_bytes(column))], ["n", "bad", "good"])
 
     sizes = texts.where("use = 'curve'").select("label", F.arrow_udf(measure, _SIZES)("text").alias("s"))
-    rows = sizes.select("label", "s.*").orderBy("n", "bad", "good", "label").toPandas()
+    rows = sizes.select("label", "s.*").toPandas().sort_values(["n", "bad", "good", "label"])
     y = rows["label"].to_numpy(float)
     x = _features(rows["n"].to_numpy(), rows["bad"].to_numpy(), rows["good"].to_numpy())
     prior = float(y.mean()) if len(y) else 0.5
