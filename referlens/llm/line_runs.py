@@ -117,7 +117,7 @@ def suffix_array(lines: DataFrame) -> DataFrame:
         placed, keys = _regroup(places, places.groupBy("group", "next").agg(F.count("*").alias("n")))
         borders.append(keys.where("rank > group").select("rank", F.lit(size).cast("long").alias("common")))
         alone.append(placed.where("n = 1").select("at", "rank"))
-    order = _union(alone)
+    order = stored(_union(alone), "line-order")
     return stored(order.join(_common_lines(order, borders, shared), "rank"), "line-suffixes")
 
 
@@ -131,21 +131,22 @@ def _common_lines(order: DataFrame, borders: list[DataFrame], shared: list[DataF
     known = _union(borders[:2])
     if len(borders) < 3:
         return known
+    # Stored step by step: the plan stays small, however long the longest run is.
     below = order.select((F.col("rank") + 1).alias("rank"), F.col("at").alias("other"))
-    open_pairs = None
-    for level in range(len(shared) - 1, -1, -1):
-        if open_pairs is not None:
-            ours = shared[level].select(F.col("at").alias("here"), F.col("rank").alias("ours"))
-            theirs = shared[level].select(F.col("at").alias("there"), F.col("rank").alias("theirs"))
-            open_pairs = (
-                open_pairs.join(ours, F.col("at") + F.col("common") == F.col("here"), "left")
-                .join(theirs, F.col("other") + F.col("common") == F.col("there"), "left")
-                .select("rank", "at", "other", (F.col("common") + F.when(F.col("ours") == F.col("theirs"), 1 << level).otherwise(0)).alias("common"))
-            )
+    found = stored(_union(borders[2:]).join(order, "rank").join(below, "rank").select("rank", "at", "other", "common"), "line-borders")
+    pairs = found.where(F.col("common") == 1 << len(shared) - 1)
+    for level in range(len(shared) - 2, -1, -1):
+        size = 1 << level
+        ours = shared[level].select(F.col("at").alias("here"), F.col("rank").alias("ours"))
+        theirs = shared[level].select(F.col("at").alias("there"), F.col("rank").alias("theirs"))
+        more = F.when(F.col("ours") == F.col("theirs"), size).otherwise(0)
+        pairs = stored(
+            pairs.join(ours, F.col("at") + F.col("common") == F.col("here"), "left")
+            .join(theirs, F.col("other") + F.col("common") == F.col("there"), "left")
+            .select("rank", "at", "other", (F.col("common") + more).alias("common")), "line-borders")
         if level:
-            found = borders[level + 1].join(order, "rank").join(below, "rank").select("rank", "at", "other", "common")
-            open_pairs = found if open_pairs is None else open_pairs.union(found)
-    return known.union(open_pairs.select("rank", "common"))
+            pairs = pairs.union(found.where(F.col("common") == size))
+    return known.union(pairs.select("rank", "common"))
 
 
 Steps = list[tuple[int, int]]
