@@ -1,53 +1,39 @@
 """The referrer ranking on the current state of every referral, kept up to date.
 
-A stream remembers for every referral its latest export and the referrer it
-counts for. When a newer export arrives, the old count is taken back and the new
-one added; an older export that arrives late changes nothing. The changes of a
-batch are summed per referrer and appended to a log, from which each batch writes
-the ranking anew. The log has one row per referrer and batch at most.
-
-With very many referrals, run the stream with Spark's RocksDB state store, which
-keeps them on the executors' disks.
+Each batch appends to a log, for every referral in it, the latest export and the
+referrer that the referral counts for. The ranking is written anew from the latest
+entry of every referral, so a newer export replaces the old count and an older one
+that arrives late changes nothing. The log has one narrow row per referral and
+batch at most; it is only aggregated, never handled referral by referral.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from referlens.operators import filters, ranking
 from referlens.schema import ReferralFilter
-from referlens.session import shared_dir, ship_package
+from referlens.session import shared_dir
 from referlens.streaming.aggregates import COUNTS_SCHEMA, require_bounds
 from referlens.streaming.landing import landed_stream, read_batches, read_newest_batch, run_to_end, write_batch_once
 
 RANKING_SCHEMA = T.StructType([*COUNTS_SCHEMA.fields, T.StructField("position", T.LongType())])
+STATE_SCHEMA = T.StructType([
+    T.StructField("referral_id", T.LongType()), T.StructField("exported_at", T.TimestampType()),
+    T.StructField("source_file", T.StringType()), T.StructField("counts_for", T.StringType())])
 
 
-def _count_changes(_: Any, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What newer exports of one referral change in the counts; its state is (export time, file, referrer)."""
-    old = state.get if state.exists else (None, None, None)
-    latest = old
-    for frame in frames:
-        for row in zip(frame["exported"], frame["source_file"], frame["counts_for"], strict=True):
-            if latest[0] is None or row[:2] > tuple(latest[:2]):
-                latest = (int(row[0]), row[1], row[2])
-    if latest is not old:
-        state.update(latest)
-    changes = [(name, n) for name, n in ((old[2], -1), (latest[2], 1)) if name is not None]
-    if old[2] != latest[2]:
-        yield pd.DataFrame(changes, columns=COUNTS_SCHEMA.names)
+def _latest_states(states: DataFrame) -> DataFrame:
+    """The row of each referral's latest export (``STATE_SCHEMA``)."""
+    latest = F.max(F.struct("exported_at", "source_file", "counts_for")).alias("latest")
+    return states.groupBy("referral_id").agg(latest).select("referral_id", "latest.*")
 
 
 def start_live_leaderboard(
-    spark: SparkSession, landed_dir: str, changes_dir: str, ranking_dir: str, checkpoint_dir: str, view: ReferralFilter,
+    spark: SparkSession, landed_dir: str, states_dir: str, ranking_dir: str, checkpoint_dir: str, view: ReferralFilter,
     available_now: bool = True, wait: bool = True,
 ) -> StreamingQuery:
     """Ranks referrers by the referrals whose current state passes ``view``, as landed exports arrive.
@@ -56,24 +42,18 @@ def start_live_leaderboard(
     batch that runs again finds its folders written.
     """
     require_bounds(view)
-    ship_package(spark)
     shared_dir(spark)
     states = landed_stream(spark, landed_dir).select(
-        "referral_id", F.unix_micros("exported_at").alias("exported"), "source_file",
+        "referral_id", "exported_at", "source_file",
         F.when(filters.passes(view), F.col(ranking.REFERRER)).alias("counts_for"))
-    changed = states.groupBy("referral_id").applyInPandasWithState(
-        _count_changes, COUNTS_SCHEMA, "exported long, source_file string, counts_for string", "update",
-        GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(ranking.REFERRER).agg(F.sum(ranking.COUNT).alias(ranking.COUNT))
-        write_batch_once(summed.where(f"{ranking.COUNT} != 0"), changes_dir, batch_id)
-        session = batch.sparkSession
-        counts = read_batches(session, changes_dir, COUNTS_SCHEMA).groupBy(ranking.REFERRER).agg(
-            F.sum(ranking.COUNT).alias(ranking.COUNT)).where(f"{ranking.COUNT} > 0")
+        write_batch_once(_latest_states(batch), states_dir, batch_id)
+        current = _latest_states(read_batches(batch.sparkSession, states_dir, STATE_SCHEMA))
+        counts = ranking.referrer_counts(current.withColumnRenamed("counts_for", ranking.REFERRER))
         write_batch_once(ranking.leaderboard(counts), ranking_dir, batch_id)
 
-    writer = changed.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = states.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return run_to_end(writer.start(), wait and available_now)
 

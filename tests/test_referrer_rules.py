@@ -88,8 +88,9 @@ def test_live_ranking_takes_back_old_counts_in_any_order(spark, out_dir, seed):
     for k, export in enumerate(rows):
         landing.write_batch_once(landed(spark, export + export[:2]), f"{out_dir}/landed", k)
         if k % 3 == 2 or k == len(rows) - 1:
-            live_ranking.start_live_leaderboard(
-                spark, f"{out_dir}/landed", f"{out_dir}/changes", f"{out_dir}/ranking", f"{out_dir}/checkpoint", VIEW)
+            query = live_ranking.start_live_leaderboard(
+                spark, f"{out_dir}/landed", f"{out_dir}/states", f"{out_dir}/ranking", f"{out_dir}/checkpoint", VIEW)
+            assert not query.lastProgress["stateOperators"]  # no work referral by referral
     current = latest.latest_rows(landed(spark, [r for export in rows for r in export]))
     want = ranking.leaderboard(ranking.referrer_counts(filters.filter_referrals(current, VIEW)))
     assert bag(live_ranking.current_leaderboard(spark, f"{out_dir}/ranking").collect()) == bag(want.collect())
