@@ -7,8 +7,9 @@ with both lengths the score. Inner products are computed only where these bounds
 overlap a window of scores that is asked for.
 
 Rows and anchors are dealt into blocks of bounded size by a hash of their id, so
-that no label, direction or repeated vector fills a block. Every anchor block
-meets every row block in one task, which returns the best of that block only.
+that no label, direction or repeated vector fills a block. Both are stored once;
+every anchor block meets every row block where the row block is read, without
+copies of either, and gives the best of that block only.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ def _packed(rows: DataFrame, blocks: int, references: np.ndarray, scale: int) ->
             for name, part in zip(("ids", "labels", "vectors", "angles", "windows"), parts, strict=True)}})
 
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    return rows.withColumn("block", block).groupBy("block").applyInArrow(pack, PACKED)
+    # As many tasks, and so files, as blocks: a reader never holds many blocks at once.
+    return rows.withColumn("block", block).repartition(blocks, "block").groupBy("block").applyInArrow(pack, PACKED)
 
 
 def _score_bounds(angles: np.ndarray, norms: np.ndarray, row_angles: np.ndarray, row_norms: np.ndarray,
@@ -144,8 +146,7 @@ def _best_of_blocks(anchors: dict, rows: dict, same_label: bool, count: int) ->
     return np.concatenate(found)
 
 
-def _best_in_windows(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], same_label: bool,
-                     count: int) -> DataFrame:
+def _best_in_windows(anchors: DataFrame, rows: DataFrame, same_label: bool, count: int) -> DataFrame:
     """``(anchor, window, other, score, rank)`` of the best rows in every window, over all blocks."""
 
     def compare(*columns: pa.Array) -> pa.Array:
@@ -160,13 +161,10 @@ def _best_in_windows(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int
         found = pa.StructArray.from_arrays(columns, ["anchor", "window", "other", "score"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
-    def copies(side: DataFrame, own: str, other: str, count: int) -> DataFrame:
-        """``side`` once for every block of the other side."""
-        return side.select(F.col("block").alias(own), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(other),
-                           *(F.col(c).alias(f"{own}_{c}") for c in side.columns if c != "block"))
+    def named(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*(F.col(c).alias(f"{name}_{c}") for c in side.columns if c != "block"))
 
-    row_blocks, anchor_blocks = blocks
-    pairs = copies(anchors, "a", "r", row_blocks).join(copies(rows, "r", "a", anchor_blocks), ["a", "r"])
+    pairs = named(rows, "r").crossJoin(named(anchors, "a"))
     sides = [f"{side}_{c}" for side in "ar" for c in ("ids", "labels", "vectors", "angles", "windows")]
     found = pairs.select(F.explode(F.arrow_udf(compare, FOUND)(*sides)).alias("f")).select("f.*")
     best_first = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "other")
@@ -205,8 +203,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, scale: int = 256,
     packed = stored(_packed(rows.drop("anchor"), blocks[0], references, scale), "vectors")
     anchors = rows.where("anchor").drop("anchor")
     anywhere = F.array(F.struct(F.lit(0).alias("key"), F.lit(-2**62).alias("low"), F.lit(2**62).alias("high")))
-    every = _packed(anchors.withColumn("windows", anywhere), blocks[1], references, scale)
-    best = stored(_best_in_windows(every, packed, blocks, True, positives), "positives").select(
+    every = stored(_packed(anchors.withColumn("windows", anywhere), blocks[1], references, scale), "anchors")
+    best = stored(_best_in_windows(every, packed, True, positives), "positives").select(
         F.col("anchor").alias("anchor_id"), F.col("other").alias("positive_id"), F.col("score").alias("positive_score"))
 
     # least * p <= 100 * n <= most * p, for whole n
@@ -214,8 +212,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, scale: int = 256,
     high = F.expr(f"({most_percent} * positive_score - pmod({most_percent} * positive_score, 100L)) div 100")
     window = F.struct(F.col("positive_id").alias("key"), low.alias("low"), high.alias("high"))
     asked = best.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(window).alias("windows"))
-    near = _packed(anchors.drop("windows").join(asked, "id"), blocks[1], references, scale)
-    found = _best_in_windows(near, packed, blocks, False, negatives)
+    near = stored(_packed(anchors.drop("windows").join(asked, "id"), blocks[1], references, scale), "asked")
+    found = _best_in_windows(near, packed, False, negatives)
     return found.join(best, (F.col("anchor") == F.col("anchor_id")) & (F.col("window") == F.col("positive_id"))).select(
         "anchor_id", "positive_id", "rank", F.col("other").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))
