@@ -7,7 +7,7 @@ row of a referral is its row in the export with the latest ``exported_at``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from referlens.session import publish
@@ -15,6 +15,19 @@ from referlens.session import publish
 KEY = "referral_id"
 
 
+def _export() -> Column:
+    return F.struct("exported_at", "source_file")
+
+
+def _of_exports(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Different ``rows`` whose ``_key`` and ``source_file`` are ``wanted``.
+
+    Full rows are shuffled once, by these two columns: equal rows then already share a task.
+    """
+    return rows.join(wanted.select("_key", "_export.source_file"), ["_key", "source_file"], "left_semi").select(
+        *rows.columns).distinct().drop("_key")
+
+
 def latest_rows(landed: DataFrame, key: str = KEY) -> DataFrame:
     """One row per ``key``: the latest exported state.
 
@@ -23,29 +36,23 @@ def latest_rows(landed: DataFrame, key: str = KEY) -> DataFrame:
     inside one export are equal in every column and collapse in a hash
     aggregate, so full rows are never sorted by their content.
     """
-    export = F.struct("exported_at", "source_file")
-    newest = landed.groupBy(F.col(key).alias("_key")).agg(F.max(export).alias("_newest"))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("source_file") == F.col("_newest.source_file"))
-    return landed.join(newest, same, "left_semi").distinct()
+    keyed = landed.withColumn("_key", F.struct(key))  # equal for null keys, too
+    return _of_exports(keyed, keyed.groupBy("_key").agg(F.max(_export()).alias("_export")))
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str = KEY) -> DataFrame:
     """Upsert ``incoming`` exports into ``current`` (one row per ``key``); the later export wins.
 
     Applying exports one by one in any order gives the same table as
-    :func:`latest_rows` over all of them. Only the incoming rows are searched
-    for the latest state; where they are few, the current table isn't shuffled.
+    :func:`latest_rows` over all of them. Which referrals change is found from
+    narrow columns; where they are few, the current table isn't shuffled.
     """
-    export = F.struct("exported_at", "source_file")
-    new = latest_rows(incoming, key)
-
-    def not_later(rows: DataFrame, others: DataFrame, own_wins: bool) -> DataFrame:
-        """``rows`` without those that ``others`` hold from a later export (or the same, unless ``own_wins``)."""
-        named = others.select(F.col(key).alias("_key"), export.alias("_export"))
-        later = F.col("_export") > export if own_wins else F.col("_export") >= export
-        return rows.join(named, F.col(key).eqNullSafe(F.col("_key")) & later, "left_anti")
-
-    return not_later(current, new, True).unionByName(not_later(new, current, False))
+    current, incoming = (rows.withColumn("_key", F.struct(key)) for rows in (current, incoming))
+    held = current.select(F.col("_key").alias("_held_key"), _export().alias("_held"))
+    newer = incoming.groupBy("_key").agg(F.max(_export()).alias("_export")).join(
+        held, (F.col("_key") == F.col("_held_key")) & (F.col("_held") >= F.col("_export")), "left_anti")
+    kept = current.join(newer.select("_key"), "_key", "left_anti").drop("_key")
+    return kept.unionByName(_of_exports(incoming, newer))
 
 
 VERSION = "version"
