@@ -27,7 +27,8 @@ def day_block_counts(landed: DataFrame) -> DataFrame:
     daily = landed.where("created_at is not null").groupBy(day.alias("day"), midnight.alias("sharp"), *KEYS).agg(
         F.count("*").alias("n_rows"))
     levels = F.concat(F.array(*map(F.lit, LEVELS)), F.when(F.col("sharp"), F.array(F.lit(MIDNIGHT))).otherwise(F.array()))
-    return daily.select("day", F.explode(levels).alias("level"), *KEYS, "n_rows").groupBy(
+    # Dealt by referrer and facets once; the sums of all levels then need no further shuffle.
+    return daily.repartition(*KEYS).select("day", F.explode(levels).alias("level"), *KEYS, "n_rows").groupBy(
         "level", F.expr("floor(day / shiftleft(1, greatest(level, 0)))").cast("int").alias("block"), *KEYS).agg(
         F.sum("n_rows").alias("n_rows"))
 

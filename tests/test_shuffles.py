@@ -23,3 +23,8 @@ def plan_of(df):
 def test_latest_rows_shuffle_full_rows_once(spark):
     plan = plan_of(latest.latest_rows(spark.createDataFrame([], LANDED_SCHEMA)))
     assert plan.count("Exchange hashpartitioning") == 3  # two of them for the narrow list of newest exports
+
+
+def test_day_counts_of_all_levels_share_a_shuffle(spark):
+    plan = plan_of(periods.day_block_counts(spark.createDataFrame([], LANDED_SCHEMA)))
+    assert "Exchange hashpartitioning(level" not in plan and plan.count("Exchange hashpartitioning") == 2
