@@ -67,9 +67,12 @@ def stage_new_exports(spark: SparkSession, raw: DataFrame, table_dir: str) -> st
     root = table_dir.rstrip("/")
     done = landed_files(spark, table_dir).select("source_file")
     new = raw.join(done, "source_file", "left_anti")
-    land(new).write.parquet(f"{root}/rows/{RUN}={run}")
     quality = check_dates_by_file(new)
-    quality.filter("rejected").write.parquet(f"{root}/rejected/{RUN}={run}")
+    # Rejected files first: their stored list has a known size, so the rows need no shuffle to leave them out.
+    rejected = quality.filter("rejected")
+    rejected.write.parquet(f"{root}/rejected/{RUN}={run}")
+    rejected = spark.read.schema(rejected.schema).parquet(f"{root}/rejected/{RUN}={run}")
+    land(new, rejected).write.parquet(f"{root}/rows/{RUN}={run}")
     quality.select("source_file", "rejected").write.parquet(f"{root}/pending/{RUN}={run}")
     return run
 
