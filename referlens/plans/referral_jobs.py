@@ -50,8 +50,7 @@ def _landed(spark: SparkSession, tables_dir: str, store: bool) -> DataFrame:
         # REBALANCE shuffles by month and lets adaptive execution split a
         # large month into advisory-size tasks and merge small ones, so the
         # files per month stay few and bounded without a sampling pass.
-        rejected = _rejected_exports(spark, tables_dir) if store else None
-        landed = exports.land(raw_exports(spark, tables_dir), rejected)
+        landed = exports.land(raw_exports(spark, tables_dir), _rejected_exports(spark, tables_dir))
         month = F.trunc(F.col("created_at").cast("date"), "month")
         landed = landed.withColumn(CREATED_MONTH, month)
         return landed.hint("rebalance", CREATED_MONTH).sortWithinPartitions(
@@ -66,7 +65,8 @@ def landed_rows(spark: SparkSession, tables_dir: str, prunable: bool = False) ->
 
     Reads the table that :func:`land_referrals` stored for the present export
     files. Where there is none, the raw sheets are landed within the query,
-    which then reads only the columns it needs. With ``prunable`` the month
+    which then reads only the columns it needs; the short list of rejected
+    files is stored first, so that the rows need no shuffle to leave them out. With ``prunable`` the month
     column of the stored table is kept, so date windows prune folders.
     """
     rows = _landed(spark, tables_dir, store=False)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from referlens.operators.quality import check_dates_by_file
 from referlens.schema import CELL_SCHEMA, EXPORT_SCHEMA, LANDED_SCHEMA, WORKBOOK_ROW_SCHEMA
-from referlens.session import exists, publish
+from referlens.session import exists, publish, read_published
 from referlens.sources import workbook_cells
 from referlens.sources.exports import land, with_extra_columns
 
@@ -47,7 +47,7 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int, single_file: boo
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Rows of every batch folder, without the batch column."""
     if not exists(spark, folder):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where("false")  # known to be empty when a query is planned
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.read.schema(full).parquet(folder).drop(BATCH_COLUMN)
 
@@ -110,8 +110,10 @@ def start_export_landing(
         raise ValueError("one_file_per_batch needs files_per_batch")
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(land(batch), landed_dir, batch_id, single_file=one_file_per_batch)
+        # Rejected files first: their stored list has a known size, so the rows need no shuffle to leave them out.
         write_batch_once(check_dates_by_file(batch).filter("rejected"), rejected_dir, batch_id)
+        rejected = read_published(batch.sparkSession, f"{rejected_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(land(batch, rejected), landed_dir, batch_id, single_file=one_file_per_batch)
 
     writer = (
         export_stream(spark, source_dir, files_per_batch).writeStream

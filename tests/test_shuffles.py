@@ -20,6 +20,38 @@ def plan_of(df):
     return out.getvalue()
 
 
+@pytest.fixture()
+def large_exports(spark, out_dir):
+    """Made-up exports that are too large to be broadcast, one of them with a malformed date."""
+    given = {"referral_id": F.col("id"), "source_file": F.concat(F.lit("f"), F.col("id") % 5),
+             "created_referido": F.when(F.col("id") == 7, "2023/01/01").otherwise("2023-01-01"), "notas": F.sha2(F.col("id").cast("string"), 256)}
+    columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EXPORT_SCHEMA]
+    spark.range(20_000).select(*columns).write.parquet(f"{out_dir}/referral_rows.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    yield out_dir
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rejected_files_are_left_out_without_a_shuffle(spark, large_exports, monkeypatch):
+    plans = []
+
+    def land(*args):
+        plans.append(plan_of(landed := exports.land(*args)))
+        return landed
+
+    monkeypatch.setattr(landing, "land", land)
+    monkeypatch.setattr(incremental, "land", land)
+    source = f"{large_exports}/referral_rows.parquet"
+    landing.start_export_landing(spark, source, f"{large_exports}/landed", f"{large_exports}/rejected", f"{large_exports}/checkpoint")
+    incremental.land_new_exports(spark, exports.read_exports(spark, source), f"{large_exports}/table")
+    rows = jobs.landed_rows(spark, large_exports)
+    for plan in (*plans, plan_of(rows)):
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    for landed in (rows, landing.read_landed(spark, f"{large_exports}/landed"), incremental.read_landed_table(spark, f"{large_exports}/table")):
+        assert landed.count() == 16_000
+    assert len(plans) == 2
+
+
 def test_latest_rows_shuffle_full_rows_once(spark):
     plan = plan_of(latest.latest_rows(spark.createDataFrame([], LANDED_SCHEMA)))
     assert plan.count("Exchange hashpartitioning") == 3  # two of them for the narrow list of newest exports
