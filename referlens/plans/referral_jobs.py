@@ -352,11 +352,9 @@ EXPORT_HEADERS = {c: export_header(c) for c in LANDED_COLUMNS}
 def read_exported(spark: SparkSession, folder: str, schema: T.StructType = LANDED_SCHEMA) -> DataFrame:
     """Landed rows with the columns of ``schema``, read back from workbooks written by an export job.
 
-    The archives are parsed once; the parsed cells are stored in the shared
-    folder and every later step scans them.
+    Every action on the result reads the files anew.
     """
-    cells = derived_table(spark, "exported-cells", folder, lambda: workbook_files.read_workbook_cells(spark, folder))
-    return workbook_files.read_workbook_rows(cells, schema, EXPORT_HEADERS).select(*schema.fieldNames())
+    return workbook_files.read_exported_rows(spark, folder, schema, EXPORT_HEADERS).select(*schema.fieldNames())
 
 
 def export_rows(rows: DataFrame, folder: str) -> None:

@@ -1,7 +1,7 @@
 """Spreadsheet workbook files as a Spark source and sink.
 
 Writing goes through a Python data source (``format("referlens_workbook")``):
-every task streams its rows into workbooks of at most ``max_rows`` data rows
+every task streams its rows, a block at a time, into workbooks of at most ``max_rows`` data rows
 under an attempt-specific staging name, and the job commit publishes the
 files of the successful attempts only. A lost executor, a retried or a
 speculative task therefore never leaves a partial or duplicate workbook.
@@ -15,20 +15,24 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 import re
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from referlens.functions.cells import decoded_cell_text, serial_to_timestamp
-from referlens.functions.cleaning import parse_date_text
+from referlens.functions.cleaning import blank_to_null_once, parse_date_text
 from referlens.schema import CELL_SCHEMA, SHEET_DATA_ROW_LIMIT
 from referlens.session import mounted_path, ship_package
 from referlens.sources import xlsx_format as fmt
@@ -55,18 +59,34 @@ class _Commit(WriterCommitMessage):
         self.groups = groups  # group folder -> data rows seen by the task
 
 
-def _serial(micros: int) -> str:
-    """Date serial of a moment as decimal text with 15 fraction digits.
+def _serials(micros: pa.Array) -> pa.Array:
+    """Date serials of moments as decimal text with 15 fraction digits.
 
     Computed with integers, so reading the text back as a decimal recovers
     the exact microsecond (a shortest double text can be off by one).
     """
-    days, rest = divmod(micros + _UNIX_EPOCH_SERIAL * _MICROS_PER_DAY, _MICROS_PER_DAY)
-    frac = (rest * 10**15 + _MICROS_PER_DAY // 2) // _MICROS_PER_DAY
-    if frac == 10**15:
-        days, frac = days + 1, 0
-    text = f"{days}.{frac:015d}".rstrip("0")
-    return text[:-1] if text.endswith(".") else text
+    moments = micros.to_numpy(zero_copy_only=False) if not micros.null_count else micros.fill_null(0).to_numpy()
+    days, rest = np.divmod(moments, _MICROS_PER_DAY)
+    fraction = (rest * 312_500 + 13) // 27  # rest * 10 ** 15 / _MICROS_PER_DAY, rounded
+    digits = pc.utf8_rtrim(pc.utf8_lpad(pa.array(fraction).cast(pa.string()), 15, "0"), "0")
+    text = pc.binary_join_element_wise(pa.array(days + _UNIX_EPOCH_SERIAL).cast(pa.string()), digits, ".")
+    text = pc.utf8_rtrim(text, ".")
+    return pc.if_else(micros.is_valid(), text, None)
+
+
+# Texts that may need escaping in XML: more than fmt.escape_text changes, never less.
+_TO_ESCAPE = r"[\x00-\x08\x0b-\x1f&<>\x{fffe}\x{ffff}]|_x[0-9A-Fa-f]{4}_"
+
+
+def _escaped(texts: pa.Array) -> pa.Array:
+    odd = pc.match_substring_regex(texts, _TO_ESCAPE).fill_null(False)
+    if not odd.true_count:
+        return texts
+    return pc.replace_with_mask(texts, odd, pa.array([fmt.escape_text(t) for t in texts.filter(odd).to_pylist()], texts.type))
+
+
+# Rows that are encoded at once.
+ROWS_PER_BLOCK = 2_000
 
 
 class _Writer(DataSourceArrowWriter):
@@ -86,35 +106,31 @@ class _Writer(DataSourceArrowWriter):
 
     # -- executors ---------------------------------------------------------
 
-    def _encoders(self):
-        out = []
-        for f in self.fields:
-            t = f.dataType
-            if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-                out.append(("micros", fmt.STYLE_DATETIME))
-            elif isinstance(t, T.DateType):
-                out.append(("days", fmt.STYLE_DATE))
-            elif isinstance(t, T.BooleanType):
-                out.append(("bool", 0))
-            elif isinstance(t, (T.IntegralType,)):
-                out.append(("int", 0))
-            elif isinstance(t, T.NumericType):
-                out.append(("float", 0))
-            else:
-                out.append(("text", 0))
-        return out
-
-    @staticmethod
-    def _column(batch: pa.RecordBatch, name: str, kind: str) -> list:
-        arr = batch.column(name)
-        if kind == "micros":
-            arr = arr.cast(pa.int64())
-        elif kind == "days":
-            arr = arr.cast(pa.int32())
-        elif kind == "text" and not pa.types.is_nested(arr.type) and not pa.types.is_string(arr.type) and (
-                not pa.types.is_large_string(arr.type)):
-            arr = arr.cast(pa.string())
-        return arr.to_pylist()
+    def _encoded(self, values: pa.Array, kind: T.DataType) -> tuple[str, pa.Array, str]:
+        """What stands before, in and after the value of a column's cells."""
+        if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+            return f'" s="{fmt.STYLE_DATETIME}"><v>', _serials(values.cast(pa.int64())), "</v></c>"
+        if isinstance(kind, T.DateType):
+            days = pc.add(values.cast(pa.int32()), _UNIX_EPOCH_SERIAL)
+            return f'" s="{fmt.STYLE_DATE}"><v>', days.cast(pa.string()), "</v></c>"
+        if isinstance(kind, T.BooleanType):
+            return '" t="b"><v>', pc.if_else(values, "1", "0"), "</v></c>"
+        if isinstance(kind, T.IntegralType):
+            return '"><v>', values.cast(pa.string()), "</v></c>"
+        if isinstance(kind, T.NumericType):
+            numbers = [None if v is None or not math.isfinite(v) else repr(float(v)) for v in values.to_pylist()]
+            return '"><v>', pa.array(numbers, pa.string()), "</v></c>"
+        return ('" t="inlineStr"><is><t xml:space="preserve">', _escaped(values.cast(pa.string())), "</t></is></c>")
+
+    def _rows_xml(self, block: pa.RecordBatch, first_row: int) -> str:
+        """The rows of ``block`` as a sheet stores them, numbered from ``first_row``; null is a blank."""
+        number = pa.array(np.arange(first_row, first_row + block.num_rows)).cast(pa.string())
+        parts = ['<row r="', number, '">']
+        for i, f in enumerate(self.fields):
+            before, text, after = self._encoded(block.column(f.name), f.dataType)
+            cell = pc.binary_join_element_wise(f'<c r="{fmt.column_letters(i + 1)}', number, before, text, after, "")
+            parts.append(cell.fill_null(""))
+        return "".join(pc.binary_join_element_wise(*parts, "</row>", "").to_pylist())
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Commit:
         from pyspark import TaskContext
@@ -122,7 +138,6 @@ class _Writer(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
         fs, staging = _fs(self.staging)
-        encoders = self._encoders()
         files: list[tuple[str, str, int]] = []
         groups: dict[str, int] = {}
         open_group: str | None = None
@@ -149,48 +164,50 @@ class _Writer(DataSourceArrowWriter):
             seq += 1
             open_group = group
 
-        for batch in iterator:
-            cols = [self._column(batch, f.name, kind) for f, (kind, _) in zip(self.fields, encoders)]
-            gvals = self._column(batch, self.group_col, "text") if self.group_col else None
-            marks = batch.column(self.marker_col).to_pylist() if self.marker_col else None
-            for i in range(batch.num_rows):
-                group = self._group_folder(gvals[i]) if gvals is not None else ""
-                groups.setdefault(group, 0)
-                if self.as_cells and marks is not None and marks[i]:
-                    named = {c["place"]: c["text"] for c in cols[0][i]}
-                    self.headers = [named.get(place, "") for place in range(1, max(named) + 1)]
-                    start(group)
-                    groups[group] += 1  # the group has its workbook, even if no row follows
-                    continue
-                if marks is not None and marks[i]:
-                    continue
+        def count(n: int):
+            staged, final, before = files[-1]
+            files[-1] = (staged, final, before + n)
+            groups[open_group] += n
+
+        def write_cells(group: str, cells: list[dict], head: bool):
+            if head:
+                named = {c["place"]: c["text"] for c in cells}
+                self.headers = [named.get(place, "") for place in range(1, max(named) + 1)]
+                start(group)
+                groups[group] += 1  # the group has its workbook, even if no row follows
+                return
+            if writer is None or group != open_group or writer.rows >= self.max_rows:
+                start(group)
+            placed = sorted((c["place"], c["text"]) for c in cells)
+            writer.write_row([fmt.text_cell(writer.ref(place - 1), text) for place, text in placed])
+            count(1)
+
+        def write_block(group: str, rows: pa.RecordBatch):
+            at = 0
+            while at < rows.num_rows:
                 if writer is None or group != open_group or writer.rows >= self.max_rows:
                     start(group)
-                cells = []
-                if self.as_cells:
-                    placed = sorted((c["place"], c["text"]) for c in cols[0][i])
-                    cells = [fmt.text_cell(writer.ref(place - 1), text) for place, text in placed]
-                for c, (kind, style) in enumerate(() if self.as_cells else encoders):
-                    v = cols[c][i]
-                    if v is None:
-                        continue
-                    ref = writer.ref(c)
-                    if kind == "text":
-                        cells.append(fmt.text_cell(ref, v))
-                    elif kind == "micros":
-                        cells.append(fmt.number_cell(ref, _serial(v), style))
-                    elif kind == "days":
-                        cells.append(fmt.number_cell(ref, str(v + _UNIX_EPOCH_SERIAL), style))
-                    elif kind == "bool":
-                        cells.append(fmt.bool_cell(ref, v))
-                    elif kind == "int":
-                        cells.append(fmt.number_cell(ref, str(v)))
-                    elif v == v and v not in (float("inf"), float("-inf")):
-                        cells.append(fmt.number_cell(ref, repr(float(v))))
-                writer.write_row(cells)
-                staged, final, n = files[-1]
-                files[-1] = (staged, final, n + 1)
-                groups[group] += 1
+                block = rows.slice(at, min(ROWS_PER_BLOCK, self.max_rows - writer.rows))
+                writer.write_rows(self._rows_xml(block, writer.next_row), block.num_rows)
+                count(block.num_rows)
+                at += block.num_rows
+
+        for batch in iterator:
+            folders = [self._group_folder(v) for v in batch.column(self.group_col).cast(pa.string()).to_pylist()
+                       ] if self.group_col else [""] * batch.num_rows
+            for folder in dict.fromkeys(folders):
+                groups.setdefault(folder, 0)
+            marks = batch.column(self.marker_col).fill_null(False).to_pylist() if self.marker_col else [False] * batch.num_rows
+            if self.as_cells:
+                for row in zip(folders, batch.column(self.fields[0].name).to_pylist(), marks):
+                    write_cells(*row)
+                continue
+            at = 0
+            for (folder, marked), alike in itertools.groupby(zip(folders, marks)):
+                n = sum(1 for _ in alike)
+                if not marked:
+                    write_block(folder, batch.slice(at, n))
+                at += n
         close()
         return _Commit(files, groups)
 
@@ -324,14 +341,17 @@ def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
     parallelism is the number of files. A corrupt archive fails the job with
     the file's path.
     """
+    return cells_of_files(_workbook_files(spark, path))
+
+
+def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
-    files = (
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    return cells_of_files(files)
 
 
 def workbook_cell_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -380,6 +400,63 @@ def cells_of_files(files: DataFrame) -> DataFrame:
     return files.mapInArrow(decode, CELL_SCHEMA)
 
 
+SHEET_ROW_SCHEMA = T.StructType([
+    T.StructField("workbook", T.StringType()), T.StructField("date1904", T.BooleanType()),
+    T.StructField("row_num", T.IntegerType()),
+    T.StructField("cells", T.ArrayType(T.StructType([
+        T.StructField("cell_type", T.StringType()), T.StructField("value", T.StringType()),
+        T.StructField("date_style", T.BooleanType())])))])
+
+
+def read_sheet_rows(spark: SparkSession, path: str, headers_only: bool = False) -> DataFrame:
+    """Rows of the first sheet of every ``.xlsx`` file under ``path`` (``SHEET_ROW_SCHEMA``).
+
+    ``cells`` holds a row's cells by position, null where they are blank. Rows
+    come out whole, so nothing has to be shuffled to put them together. A
+    workbook without any row gives one empty row. With ``headers_only`` each
+    file is read up to its first row.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for p, data in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                try:
+                    rows = fmt.read_rows(data, first_sheet_only=True)
+                    block = list(itertools.islice(rows, 1 if headers_only else ROWS_PER_BLOCK)) or [(False, 0, None, 1, [])]
+                    while block:
+                        yield _sheet_row_batch(p, block)
+                        block = [] if headers_only else list(itertools.islice(rows, ROWS_PER_BLOCK))
+                except (KeyError, ValueError, IndexError, ET.ParseError, zipfile.BadZipFile, zlib.error) as exc:
+                    raise ValueError(f"cannot read workbook {p}: {exc}") from exc
+
+    return _workbook_files(spark, path).select("path", "content").mapInArrow(decode, SHEET_ROW_SCHEMA)
+
+
+def _sheet_row_batch(workbook: str, rows: list[tuple]) -> pa.RecordBatch:
+    placed: list[tuple | None] = []
+    ends = [0]
+    for *_, cells in rows:
+        start = len(placed)
+        for cell in cells:
+            blank = start + cell[0] - 1 - len(placed)
+            if blank:
+                placed.extend([None] * blank)
+            placed.append(cell)
+        ends.append(len(placed))
+    parts = [pa.array([c and c[i] for c in placed], kind) for i, kind in ((1, pa.string()), (2, pa.string()), (4, pa.bool_()))]
+    cells = pa.StructArray.from_arrays(parts, ["cell_type", "value", "date_style"], mask=parts[0].is_null())
+    return pa.RecordBatch.from_arrays([
+        pa.repeat(workbook, len(rows)), pa.array([r[0] for r in rows]), pa.array([r[3] for r in rows], pa.int32()),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), cells)], names=SHEET_ROW_SCHEMA.fieldNames())
+
+
+def sheet_row_texts(rows: DataFrame) -> DataFrame:
+    """``(workbook, row_num, text)`` for :func:`read_sheet_rows`: an empty text where a reader sees any in the row, else null."""
+    number = F.exists("cells", lambda c: (c.cell_type == "n") & ~c.date_style & c.value.rlike(r"^\d{1,15}$"))  # the usual case, cheap to see
+    shown = F.exists("cells", lambda c: decoded_cell_text(c.cell_type, c.value, c.date_style, F.col("date1904")).isNotNull())
+    return rows.select("workbook", "row_num", F.when(number | shown, F.lit("")).alias("text"))
+
+
 def _with_blank_first_sheet(cells: Iterator[tuple]) -> Iterator[tuple]:
     """The cells, after one empty cell if the first sheet has none.
 
@@ -417,39 +494,73 @@ def read_workbook_rows(cells: DataFrame, schema: T.StructType, headers: dict[str
     head = workbook_headers(first.select("workbook", "row_num", "col_num", "text")).withColumnRenamed(
         "header", "_header")
     body = first.filter(F.col("row_num") >= 2).join(head, ["workbook", "col_num"])
-    serial = (F.col("cell_type") == "n") & F.col("date_style")
-    moment = F.when(serial, serial_to_timestamp(F.col("value"), F.col("date1904"))).otherwise(
-        parse_date_text(F.col("text")))
-    micros = F.round(
-        (F.col("value").try_cast("decimal(24,15)") - F.lit(_UNIX_EPOCH_SERIAL)) * F.lit(_MICROS_PER_DAY), 0
-    ).cast("bigint")
-    wall_micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), parse_date_text(F.col("text")))
-    instant = F.timestamp_micros(F.when(serial, micros).otherwise(wall_micros))
-    body = body.withColumns({"_moment": moment, "_instant": instant})
+    cell = [F.col(c) for c in ("cell_type", "value", "date_style", "date1904", "text")]
+    body = body.withColumns({"_moment": _moment(*cell), "_instant": _instant(*cell)})
     aggs = []
     for f in schema.fields:
         mine = F.col("_header") == F.lit(headers.get(f.name, f.name))
-        t = f.dataType
-        if isinstance(t, T.TimestampNTZType):
-            v = F.col("_moment")
-        elif isinstance(t, T.TimestampType):
-            v = F.col("_instant")
-        elif isinstance(t, T.DateType):
-            v = F.col("_moment").cast("date")
-        elif isinstance(t, T.BooleanType):
-            v = F.col("text") == "TRUE"
-        elif isinstance(t, T.StringType):
-            v = F.col("text")
-        else:
-            v = F.col("text").try_cast(t)
-        aggs.append(F.max(F.when(mine, v)).alias(f.name))
+        aggs.append(F.max(F.when(mine, _typed(f.dataType, F.col("text"), F.col("_moment"), F.col("_instant")))).alias(f.name))
     return (
         body.groupBy("workbook", "row_num").agg(*aggs)
         .select(*schema.fieldNames(), F.col("workbook").alias("_source_file"), F.col("row_num").alias("_source_row"))
     )
 
 
+def _shown(cell: Column) -> Column:
+    """Text of one of ``cells``. Other cells than texts are decoded in a lambda, which keeps generated code small."""
+    other = F.transform(F.array(cell), lambda c: decoded_cell_text(c.cell_type, c.value, c.date_style, F.col("date1904")))
+    return F.when(cell.cell_type.isin("s", "inlineStr", "str"), blank_to_null_once(cell.value)).otherwise(F.get(other, F.lit(0)))
+
+
+def _moment(cell_type: Column, value: Column, date_style: Column, date1904: Column, text: Column) -> Column:
+    return F.when((cell_type == "n") & date_style, serial_to_timestamp(value, date1904)).otherwise(parse_date_text(text))
+
+
+def _instant(cell_type: Column, value: Column, date_style: Column, date1904: Column, text: Column) -> Column:
+    micros = F.round(
+        (value.try_cast("decimal(24,15)") - F.lit(_UNIX_EPOCH_SERIAL)) * F.lit(_MICROS_PER_DAY), 0).cast("bigint")
+    wall_micros = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), parse_date_text(text))
+    return F.timestamp_micros(F.when((cell_type == "n") & date_style, micros).otherwise(wall_micros))
+
+
+def _typed(t: T.DataType, text: Column, moment: Column, instant: Column) -> Column:
+    """A cell's value as type ``t``."""
+    if isinstance(t, T.TimestampNTZType):
+        return moment
+    if isinstance(t, T.TimestampType):
+        return instant
+    if isinstance(t, T.DateType):
+        return moment.cast("date")
+    if isinstance(t, T.BooleanType):
+        return text == "TRUE"
+    return text if isinstance(t, T.StringType) else text.try_cast(t)
+
+
+def read_exported_rows(spark: SparkSession, path: str, schema: T.StructType, headers: dict[str, str] | None = None) -> DataFrame:
+    """Like :func:`read_workbook_rows`, for all workbooks under ``path`` and without a shuffle of their rows.
+
+    The headers are read first; one short row per workbook then tells where
+    each column stands.
+    """
+    headers = headers or {}
+    heads = read_sheet_rows(spark, path, headers_only=True).where("row_num = 1").select(
+        "workbook", "row_num", "date1904", F.posexplode("cells").alias("_at", "c"))
+    text = decoded_cell_text(F.col("c.cell_type"), F.col("c.value"), F.col("c.date_style"), F.col("date1904"))
+    found = workbook_headers(heads.select("workbook", "row_num", (F.col("_at") + 1).alias("col_num"), text.alias("text")))
+    places = found.groupBy("workbook").agg(*(
+        F.max(F.when(F.col("header") == headers.get(f.name, f.name), F.col("col_num") - 1)).alias(f"_at{i}")
+        for i, f in enumerate(schema.fields)))
+    rows = read_sheet_rows(spark, path).where("row_num >= 2 and size(cells) > 0").join(F.broadcast(places), "workbook")
+    values = []
+    for i, f in enumerate(schema.fields):
+        cell = F.get("cells", F.col(f"_at{i}"))
+        text = _shown(cell)
+        parts = (cell.cell_type, cell.value, cell.date_style, F.col("date1904"), text)
+        values.append(_typed(f.dataType, text, _moment(*parts), _instant(*parts)).alias(f.name))
+    return rows.select(*values, F.col("workbook").alias("_source_file"), F.col("row_num").alias("_source_row"))
+
+
 def read_workbooks(
     spark: SparkSession, path: str, schema: T.StructType | None = None,
     rename: dict[str, str] | None = None, with_source: bool = False,

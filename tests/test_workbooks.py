@@ -8,8 +8,10 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from referlens.sources import workbook_cells
+from referlens.plans import referral_jobs as jobs
+from referlens.sources import workbook_cells, xlsx_format
 from referlens.sources.workbook_files import read_workbook_cells, read_workbook_rows, write_workbooks
+from tests.test_shuffles import plan_of
 
 SCHEMA = "id bigint, txt string, at timestamp_ntz, zoned timestamp, n double, ok boolean"
 
@@ -181,3 +183,29 @@ def test_workbook_files_stream(spark, out_dir):
     assert [(r["referrer_name"], r["created_at"]) for r in rows] == [("Ana", dt.datetime(2023, 3, 1))]
     rejected = spark.read.parquet(f"{out_dir}/rejected").collect()
     assert [r["reason"] for r in rejected] == ["malformed_date"]
+
+
+def test_exported_rows_are_read_back_without_a_shuffle(spark, out_dir):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    write_workbooks(df.repartition(3), out_dir)
+    back = jobs.read_exported(spark, out_dir, df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    scan = plan_of(back).partition("BroadcastExchange")[0]  # the rest finds the columns of each workbook
+    assert "MapInArrow" in scan and "Exchange" not in scan
+
+
+def test_plain_sheets_read_like_any_xml(out_dir):
+    book = io.BytesIO()
+    sheet = xlsx_format.SheetWriter(book, "S", ["a", "b", "c"])
+    for text in ODD_TEXT:
+        sheet.write_row([xlsx_format.text_cell(sheet.ref(0), text), xlsx_format.number_cell(sheet.ref(2), "44986.5", 1)])
+    sheet.write_row([])
+    sheet.close()
+    # The same workbook with a comment before its sheet's rows, as another program may write one.
+    other = io.BytesIO()
+    with zipfile.ZipFile(book) as old, zipfile.ZipFile(other, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b"<sheetData>", b"<!-- rows --><sheetData>"))
+    rows = list(xlsx_format.read_rows(book.getvalue()))
+    assert rows == list(xlsx_format.read_rows(other.getvalue()))
+    assert [r[4][0][2] for r in rows[1:-1]] == ODD_TEXT and rows[-1][3:] == (len(ODD_TEXT) + 2, [])
