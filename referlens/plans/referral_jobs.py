@@ -411,9 +411,8 @@ def export_round_trip_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
     workbook_files.write_workbooks(
         landed_rows(spark, tables_dir), f"{base}/workbooks", headers=EXPORT_HEADERS, report=f"{base}/written.json")
     written = spark.read.schema("workbook string, rows_written bigint").json(f"{base}/written.json")
-    cells = workbook_files.read_workbook_cells(spark, f"{base}/workbooks")
-    found = cells.filter("row_num >= 2 and value is not null").groupBy("workbook").agg(
-        F.count_distinct("row_num").alias("rows_read"))
+    rows = workbook_files.read_sheet_rows(spark, f"{base}/workbooks")
+    found = rows.filter("row_num >= 2 and size(cells) > 0").groupBy("workbook").agg(F.count("*").alias("rows_read"))
     found = found.select(F.substring_index("workbook", "/", -1).alias("workbook"), "rows_read")
     return written.join(found, "workbook", "full").select(
         "workbook", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_written", "rows_read")))
