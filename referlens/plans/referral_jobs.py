@@ -396,8 +396,8 @@ def view_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     workbook_files.write_workbooks(
         rows, folder, headers=EXPORT_HEADERS, group_col="view_id", marker_col="_marker")
-    cells = derived_table(spark, "exported-cells", folder, lambda: workbook_files.read_workbook_cells(spark, folder))
-    written = workbook_cells.workbook_row_counts(workbook_cells.decode_cells(cells))
+    found = workbook_files.sheet_row_texts(workbook_files.read_sheet_rows(spark, folder))
+    written = workbook_cells.workbook_row_counts(found)
     per_view = written.groupBy(
         F.regexp_extract("workbook", r"/view_id=(\d+)/", 1).cast("bigint").alias("view_id")
     ).agg(F.sum("data_rows").alias("exported_rows"))
