@@ -31,18 +31,19 @@ def resolve_people(landed: DataFrame) -> DataFrame:
     """
     columns = [F.struct(F.lit(kind).alias("kind"), _comparable(column).alias("value"))
                for kind, (column, _) in VALUES.items()]
-    held = landed.where("referral_id is not null").select("referral_id", F.inline(F.array(*columns))).distinct()
-    held = held.checkpoint()
-    firsts = held.where("value is not null").groupBy("kind", "value").agg(
-        F.min("referral_id").alias("first"), F.count("*").alias("shared"))
-    links = held.join(firsts.where("shared > 1"), ["kind", "value"]).select(
-        F.col("first").alias("a"), F.col("referral_id").alias("b"))
+    referrals = landed.where("referral_id is not null")
+    # The texts are shuffled once: finding repeats, the lowest referral of each value and its others all need this layout.
+    held = referrals.select("referral_id", F.inline(F.array(*columns))).where("value is not null").repartition(
+        "kind", "value").distinct()
+    firsts = held.groupBy("kind", "value").agg(F.min("referral_id").alias("first"))
+    held = held.join(firsts, ["kind", "value"]).select("kind", "first", "referral_id").checkpoint()
+    links = held.select(F.col("first").alias("a"), F.col("referral_id").alias("b"))
     linked = connected_components(links).select(F.col("node").alias("referral_id"), F.col("component").alias("person_id"))
-    people = held.select("referral_id").distinct().join(linked, "referral_id", "left").withColumn(
+    people = referrals.select("referral_id").distinct().join(linked, "referral_id", "left").withColumn(
         "person_id", F.coalesce("person_id", "referral_id")).checkpoint()
 
     sizes = people.groupBy("person_id").agg(F.count("*").alias("n_referrals"))
-    values = firsts.join(people, F.col("first") == F.col("referral_id")).groupBy("person_id").agg(
+    values = held.where("first = referral_id").join(people, "referral_id").groupBy("person_id").agg(
         *(F.count_if(F.col("kind") == kind).alias(name) for kind, (_, name) in VALUES.items()))
     counts = [name for _, name in VALUES.values()]
     return people.join(sizes, "person_id").join(values, "person_id", "left").select(

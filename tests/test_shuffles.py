@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from referlens.operators import latest, periods
+from referlens.operators.people import resolve_people
 from referlens.plans import referral_jobs as jobs
 from referlens.schema import EXPORT_SCHEMA, LANDED_SCHEMA
 from referlens.sources import exports, incremental
@@ -60,3 +62,18 @@ def test_latest_rows_shuffle_full_rows_once(spark):
 def test_day_counts_of_all_levels_share_a_shuffle(spark):
     plan = plan_of(periods.day_block_counts(spark.createDataFrame([], LANDED_SCHEMA)))
     assert "Exchange hashpartitioning(level" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_people_find_their_values_with_one_shuffle_of_texts(spark, monkeypatch):
+    schema = "referral_id bigint, phone string, email_referido string, referral_code string"
+    # Made-up referrals: 1 and 2 share a phone, 2 and 3 an e-mail but for case and white space.
+    rows = spark.createDataFrame([(1, "300", None, "A"), (2, "300", "x@mail.test", None), (3, None, " X@mail.test", "B"), (4, None, None, None)], schema)
+    plans = []
+    kind = type(rows)
+    store = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args: plans.append(plan_of(df)) or store(df, *args))
+    people = resolve_people(rows)
+    plans.append(plan_of(people))
+    assert sorted(tuple(r) for r in people.collect()) == [(1, 1, 3, 1, 1, 2), (2, 1, 3, 1, 1, 2), (3, 1, 3, 1, 1, 2), (4, 4, 1, 0, 0, 0)]
+    keys = [re.sub(r"#\d+", "", k) for plan in plans for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) if "value" in k]
+    assert set(keys) == {"kind, value"}  # equal shuffles, which run once
