@@ -15,8 +15,8 @@ ordered, each gets the running maximum of the ones before it, and the rows
 are filtered against it with a join on the export (one row per export in
 the batch). The result is the same for any batching, stop or restart.
 
-State is a per-day table (one row per calendar day) plus one running
-maximum, written per batch id next to the output.
+State is a per-day table (one row per calendar day), one running maximum and
+the watermark of every export, written per batch id next to the output.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from referlens.session import exists
+from referlens.session import exists, read_published
 from referlens.streaming.landing import BATCH_COLUMN, run_to_end, landed_stream, write_batch_once
 
 DAYS_SCHEMA = T.StructType([
@@ -55,7 +55,7 @@ def _next_midnight(ts):
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str, closed_dir: str, lateness_days: int) -> None:
     spark = batch.sparkSession
-    days_dir, max_dir = f"{state_dir}/days", f"{state_dir}/max"
+    days_dir, max_dir, marks_dir = f"{state_dir}/days", f"{state_dir}/max", f"{state_dir}/watermarks"
     prev_days = _previous(spark, days_dir, DAYS_SCHEMA, batch_id)
     prev_max_df = _previous(spark, max_dir, MAX_SCHEMA, batch_id)
     prev_max = prev_max_df.first()[0] if prev_max_df is not None else None
@@ -67,8 +67,10 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, closed_dir: s
     seen = F.max("_file_max").over(before)
     if prev_max is not None:
         seen = F.greatest(seen, F.lit(prev_max.isoformat(sep=" ")).cast("timestamp_ntz"))
-    # One row per export in this batch, bounded by the files per trigger.
-    marks = exports.select("source_file", (seen - lateness).alias("_watermark"))
+    # One row per export in this batch, bounded by the files per trigger. Stored first: a stored list has a
+    # known size, so the rows need no shuffle to find their export's watermark.
+    write_batch_once(exports.select("source_file", (seen - lateness).alias("_watermark")), marks_dir, batch_id)
+    marks = read_published(spark, f"{marks_dir}/{BATCH_COLUMN}={batch_id}")
     kept = (
         rows.filter(F.col("created_at").isNotNull())
         .join(marks, "source_file")

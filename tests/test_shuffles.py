@@ -1,6 +1,7 @@
 """Full rows are not shuffled where a short list or one common shuffle will do."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -12,7 +13,7 @@ from referlens.operators.people import resolve_people
 from referlens.plans import referral_jobs as jobs
 from referlens.schema import EXPORT_SCHEMA, LANDED_SCHEMA
 from referlens.sources import exports, incremental
-from referlens.streaming import landing
+from referlens.streaming import landing, lateness
 
 
 def plan_of(df):
@@ -54,6 +55,21 @@ def test_rejected_files_are_left_out_without_a_shuffle(spark, large_exports, mon
     assert len(plans) == 2
 
 
+def test_rows_find_their_watermark_without_a_shuffle(spark, large_exports, monkeypatch):
+    plans = {}
+
+    def write(df, folder, *args, **options):
+        plans[folder.rpartition("/")[2]] = plan_of(df)
+        landing.write_batch_once(df, folder, *args, **options)
+
+    landing.start_export_landing(
+        spark, f"{large_exports}/referral_rows.parquet", f"{large_exports}/landed", f"{large_exports}/rejected", f"{large_exports}/checkpoint")
+    monkeypatch.setattr(lateness, "write_batch_once", write)
+    lateness.start_daily_counts(spark, f"{large_exports}/landed", f"{large_exports}/daily", f"{large_exports}/closed", f"{large_exports}/daily-checkpoint")
+    assert "BroadcastHashJoin" in plans["days"] and "SortMergeJoin" not in plans["days"]
+    assert [tuple(r) for r in lateness.current_daily_counts(spark, f"{large_exports}/daily").collect()] == [(dt.date(2023, 1, 1), 16_000)]
+
+
 def test_latest_rows_shuffle_full_rows_once(spark):
     plan = plan_of(latest.latest_rows(spark.createDataFrame([], LANDED_SCHEMA)))
     assert plan.count("Exchange hashpartitioning") == 3  # two of them for the narrow list of newest exports
